@@ -138,11 +138,14 @@ def master_trips(clean: DataFrame, period: str, excluded_dates=MASTER_EXCLUDED_D
 
 
 def keep_period_month(master: DataFrame, period: str) -> DataFrame:
-    """Master rows whose pickup lies inside the period's own calendar month."""
+    """Master rows whose pickup lies inside the period's own calendar month.
+
+    Rows with a null pickup are kept, as the date exclusion keeps them.
+    """
     start = F.to_timestamp_ntz(F.lit(period.replace("_", "-") + "-01 00:00:00"))
     end = F.timestamp_add("MONTH", F.lit(1), start)
     p = F.col("pickup_datetime")
-    return master.where((p >= start) & (p < end))
+    return master.where(p.isNull() | ((p >= start) & (p < end)))
 
 
 def _pickup_day() -> Column:
@@ -219,9 +222,10 @@ def daily_mileage(mileage_mart: DataFrame) -> DataFrame:
 
 
 def combine_daily(revenue: DataFrame, airport: DataFrame, mileage: DataFrame) -> DataFrame:
-    """Full outer join of the three daily rollups keyed on the revenue side's day.
+    """Full outer joins of the three daily rollups; the output day is the revenue side's.
 
-    Null days never match (plain equality), so each rollup's null-day row
+    Revenue joins airport trips on the day, and mileage joins on the first
+    non-null of those two days.  Null days never match (plain equality), so each rollup's null-day row
     stays a row of its own, and a day missing from the revenue rollup comes
     out with a null day.  All three inputs hold one row per day, so the joins
     are tiny whatever the trip volume.
@@ -230,7 +234,7 @@ def combine_daily(revenue: DataFrame, airport: DataFrame, mileage: DataFrame) ->
     a = airport.select(F.col("pickup_day").alias("a_day"), "total_airport_trips")
     m = mileage.select(F.col("pickup_day").alias("m_day"), "daily_mileage")
     joined = r.join(a, F.col("r_day") == F.col("a_day"), "full_outer").join(
-        m, F.col("r_day") == F.col("m_day"), "full_outer"
+        m, F.coalesce(F.col("r_day"), F.col("a_day")) == F.col("m_day"), "full_outer"
     )
     return joined.select(
         F.col("r_day").alias("pickup_day"), "revenue", "total_airport_trips", "daily_mileage"
@@ -270,14 +274,25 @@ def daily_revenue_by_payment_type(payment_mart: DataFrame) -> DataFrame:
 
 
 def location_orphans(raw: DataFrame, zones: DataFrame) -> DataFrame:
-    """Pickup/dropoff zone ids of the trips that have no row in the zone lookup.
+    """Per role (pickup, dropoff): trips whose zone id is null or absent from the lookup.
 
-    The zone ids are first reduced to their distinct values (a few hundred at
-    most, aggregated map-side), so the anti join compares two small sets.
+    The ids are first reduced to per-id trip counts (a few hundred rows,
+    aggregated map-side), so the anti join compares two small sets whatever
+    the trip volume, and the hot airport zone never concentrates in a task.
     """
     ids = raw.select(F.lit("pickup").alias("role"), F.col("PULocationID").alias("location_id")).unionByName(
         raw.select(F.lit("dropoff").alias("role"), F.col("DOLocationID").alias("location_id"))
     )
     per_id = ids.groupBy("role", "location_id").agg(F.count(F.lit(1)).alias("trips"))
-    known = zones.select(F.col("LocationID").alias("location_id")).distinct()
-    return per_id.join(known, "location_id", "left_anti").select("role", "location_id", "trips")
+    known = zones.select(F.col("LocationID").alias("known_id")).distinct()
+    orphans = per_id.join(F.broadcast(known), per_id["location_id"] == known["known_id"], "left_anti")
+    per_role = orphans.groupBy("role").agg(
+        F.sum("trips").alias("orphan_trips"), F.count("location_id").alias("distinct_orphans")
+    )
+    roles = raw.sparkSession.createDataFrame([("pickup",), ("dropoff",)], "role string")
+    return roles.join(per_role, "role", "left").select(
+        "role",
+        F.coalesce(F.col("orphan_trips"), F.lit(0)).cast("bigint").alias("orphan_trips"),
+        F.coalesce(F.col("distinct_orphans"), F.lit(0)).cast("bigint").alias("distinct_orphans"),
+        (F.coalesce(F.col("orphan_trips"), F.lit(0)) == 0).alias("passed"),
+    )
