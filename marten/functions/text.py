@@ -44,7 +44,7 @@ def parse_iso_date(c: Column) -> Column:
     failing the job under ANSI mode.
     """
     shaped = c.rlike(ISO_DATE_PATTERN) & (F.substring(c, 1, 4) != F.lit("0000"))
-    return F.when(shaped, F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(shaped, F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def whole_number_or_zero(c: Column) -> Column:

@@ -38,14 +38,15 @@ def _named_streams(fact: DataFrame, tracks: DataFrame, artists: DataFrame, track
     return joined
 
 
-_TIES = [F.col("track_name").asc_nulls_last(), F.col("artist_name").asc_nulls_last()]
+def _ties():
+    return [F.col("track_name").asc_nulls_last(), F.col("artist_name").asc_nulls_last()]
 
 
 def top_tracks_year(fact, tracks, artists, year: int, k: int = 10, track_rows=None, artist_rows=None) -> DataFrame:
     """The k (track_name, artist_name) groups with the most streams in ``year``."""
     named = _named_streams(in_year(fact, year), tracks, artists, track_rows, artist_rows)
     totals = named.groupBy("track_name", "artist_name").agg(F.sum("streams").alias("total"))
-    top = totals.orderBy(F.col("total").desc_nulls_first(), *_TIES).limit(k)
+    top = totals.orderBy(F.col("total").desc_nulls_first(), *_ties()).limit(k)
     return top.select("track_name", "artist_name", thousands(F.col("total")).alias("total_streams"))
 
 
@@ -53,7 +54,7 @@ def top_tracks_every_year(fact, tracks, artists, k: int = 10, track_rows=None, a
     """Per loaded year, the k groups of ``top_tracks_year`` with their rank."""
     named = _named_streams(fact, tracks, artists, track_rows, artist_rows)
     totals = named.groupBy("chart_year", "track_name", "artist_name").agg(F.sum("streams").alias("total_streams"))
-    order = [F.col("total_streams").desc_nulls_first(), *_TIES]
+    order = [F.col("total_streams").desc_nulls_first(), *_ties()]
     bucket = F.abs(F.xxhash64("track_name", "artist_name")) % F.lit(TOPK_BUCKETS)
     pre = (
         totals.withColumn("_b", bucket)
