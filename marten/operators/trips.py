@@ -148,8 +148,17 @@ def keep_period_month(master: DataFrame, period: str) -> DataFrame:
     return master.where(p.isNull() | ((p >= start) & (p < end)))
 
 
+def pickup_day(ts: Column) -> Column:
+    """Midnight of the timestamp's own calendar day, as a zone-less timestamp.
+
+    Going through the date keeps the wall-clock day whatever the session
+    time zone is (truncating directly would pass through the session zone).
+    """
+    return F.to_date(ts).cast("timestamp_ntz")
+
+
 def _pickup_day() -> Column:
-    return F.date_trunc("day", F.col("pickup_datetime")).cast("timestamp_ntz").alias("pickup_day")
+    return pickup_day(F.col("pickup_datetime")).alias("pickup_day")
 
 
 def mart_trip_amount(master: DataFrame) -> DataFrame:
@@ -265,7 +274,7 @@ def daily_summary_single_pass(master: DataFrame) -> DataFrame:
 
 def daily_revenue_by_payment_type(payment_mart: DataFrame) -> DataFrame:
     """Trips and exact revenue per pickup day and payment label."""
-    day = F.date_trunc("day", F.col("pickup_datetime")).cast("timestamp_ntz").alias("pickup_day")
+    day = _pickup_day()
     return (
         payment_mart.groupBy(day, "payment_type")
         .agg(F.count(F.lit(1)).alias("trips"), exact_sum(F.col("total_amount")).alias("revenue"))

@@ -59,7 +59,13 @@ class TripStore:
         return f"{self.root}/daily_summary/period={period}"
 
 
-def write_cleaned(raw: DataFrame, store: TripStore, periods: list[str] | None = None) -> None:
+class RunStopped(RuntimeError):
+    """Raised when a cleaning run is stopped part-way on purpose."""
+
+
+def write_cleaned(
+    raw: DataFrame, store: TripStore, periods: list[str] | None = None, stop_after_rows: int | None = None
+) -> None:
     """Clean ``raw`` and store it partitioned by period.
 
     Dynamic partition overwrite replaces exactly the periods present in this
@@ -70,6 +76,16 @@ def write_cleaned(raw: DataFrame, store: TripStore, periods: list[str] | None =
     cleaned = ops.clean_trips(raw)
     if periods:
         cleaned = cleaned.where(F.col("period").isin(list(periods)))
+    if stop_after_rows is not None:
+        # Fail the job inside its tasks once some rows are already written,
+        # the way a lost cluster or a killed job stops a run part-way.
+        pos = F.monotonically_increasing_id()
+        cleaned = cleaned.withColumn(
+            "period",
+            F.when(pos >= F.lit(stop_after_rows), F.raise_error(F.lit("cleaning run stopped"))).otherwise(
+                F.col("period")
+            ),
+        )
     (
         cleaned.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -264,3 +280,22 @@ def stored_period_counts(spark: SparkSession, store: TripStore) -> DataFrame:
     return read_cleaned(spark, store).groupBy("period").agg(F.count(F.lit(1)).alias("cleaned_rows"))
 
 
+
+
+def trips_month_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean 2025_06, then 2025_07, stop a 2025_07 rerun part-way, rerun it; report stored rows per period.
+
+    Each period's folder is replaced at job commit only, so the stopped run
+    leaves nothing behind and the other period is never touched.
+    """
+    store = _fresh_store(spark)
+    raw = scan_trips(spark, data_dir)
+    write_cleaned(raw, store, ["2025_06"])
+    write_cleaned(raw, store, [DEFAULT_PERIOD])
+    try:
+        write_cleaned(raw, store, [DEFAULT_PERIOD], stop_after_rows=100)
+    except Exception as e:  # the stopped job surfaces as a Spark job failure
+        if "cleaning run stopped" not in str(e):
+            raise
+    write_cleaned(raw, store, [DEFAULT_PERIOD])
+    return stored_period_counts(spark, store)
