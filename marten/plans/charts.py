@@ -79,9 +79,9 @@ DIMENSIONS = {"artists": ARTISTS_SCHEMA, "tracks": TRACKS_SCHEMA, "region": REGI
 LOADED_TABLES = ["artists", "tracks", "region", "chart_entries"]
 
 # CSV dialect of the dimension files: RFC 4180 quoting (a quote inside a
-# quoted field is doubled), white space kept as is, an empty unquoted field is
-# a null and a quoted empty field is the empty text.  Reading back with the
-# same options returns every name unchanged.
+# quoted field is doubled), white space kept as is, a null is an empty
+# unquoted field and the empty text a quoted one.  ``read_csv`` reads them
+# back apart, so every name returns unchanged.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -89,7 +89,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "multiLine": "true",
     "encoding": "UTF-8",
 }
@@ -137,8 +136,21 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# A quoted empty field is read as this marker and turned back into the empty
+# text; an unquoted empty field stays null.  Without the marker Spark's CSV
+# reader returns null for both.
+_EMPTY_MARKER = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARKER).csv(path)
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.StringType):
+            c = F.when(c == F.lit(_EMPTY_MARKER), F.lit("")).otherwise(c).alias(f.name)
+        cols.append(c)
+    return df.select(*cols)
 
 
 # Normalisation --------------------------------------------------------------
