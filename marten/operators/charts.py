@@ -164,3 +164,21 @@ def build_fact(
 
 def normalized_fact(fact: DataFrame) -> DataFrame:
     return fact.select(*NORMALIZED_FACT_COLUMNS)
+
+
+def region_coverage(clean: DataFrame) -> DataFrame:
+    """Per region: first and last chart day, days with a chart, and days without one in between.
+
+    Lines are first reduced to distinct (region, day) pairs, with partial
+    aggregation, so the largest region is never counted in one task.
+    """
+    days = clean.where(F.col("chart_date").isNotNull()).select("country_name", "chart_date").distinct()
+    per = days.groupBy("country_name").agg(
+        F.min("chart_date").alias("first_day"),
+        F.max("chart_date").alias("last_day"),
+        F.count(F.lit(1)).alias("chart_days"),
+    )
+    span = F.datediff(F.col("last_day"), F.col("first_day")) + F.lit(1)
+    return per.select(
+        "country_name", "first_day", "last_day", "chart_days", (span - F.col("chart_days")).cast("bigint").alias("missing_days")
+    )

@@ -3,15 +3,15 @@
 Rows are range-partitioned on the order columns and sorted inside each
 partition, and the result is checkpointed so that the sampled range bounds
 and the row placement are fixed.  Each partition then knows its rows' local
-positions (a narrow step), a tiny table of per-partition counts gives every
-partition its starting offset, and that table is broadcast: its size is the
-number of partitions, not the number of rows.  No step ever moves all rows
+positions (a narrow step), the per-partition counts (one number per
+partition, collected like zipWithIndex does) give every partition its
+starting offset, and that small table is broadcast back.  No step ever moves all rows
 to one task, which a window ordered over the whole table would do.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marten.plans.storage import ensure_checkpoint_dir
@@ -38,10 +38,14 @@ def dense_id(df: DataFrame, order: list[Column], id_col: str, partitions: int |
             - F.shiftleft(F.spark_partition_id().cast("bigint"), _PARTITION_SHIFT)
         ).alias("_pos"),
     )
-    counts = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a window over it is bounded by the partition count.
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One count per partition, the same step zipWithIndex takes: the driver
+    # receives as many numbers as there are partitions, never rows.
+    counts = sorted(tuple(r) for r in placed.groupBy("_pid").agg(F.count(F.lit(1))).collect())
+    running, table = 0, []
+    for pid, n in counts:
+        table.append((pid, running))
+        running += n
+    offsets = spark.createDataFrame(table or [(0, 0)], "_pid int, _offset bigint")
     return placed.join(F.broadcast(offsets), "_pid").select(
         *[F.col(c) for c in df.columns],
         (F.col("_offset") + F.col("_pos") + F.lit(1)).cast("bigint").alias(id_col),

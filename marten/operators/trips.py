@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marten.functions.money import exact_sum, is_number
+from marten.operators.joins import maybe_broadcast
 
 # Payment codes of the trip record and their labels.
 PAYMENT_LABELS = {
@@ -54,10 +55,14 @@ def period_of(source_file: Column) -> Column:
     """yellow_tripdata_2025-07.parquet -> 2025_07.
 
     The third underscore-separated part of the file name, without the
-    .parquet suffix, with its hyphen replaced by an underscore.
+    .parquet suffix, with its hyphen replaced by an underscore; null when the
+    name has fewer than three parts.  Plain string functions, no regular
+    expression, since it runs on every trip row.
     """
-    part = F.split(source_file, "_").getItem(2)
-    return F.regexp_replace(F.regexp_replace(part, r"\.parquet$", ""), "-", "_")
+    underscores = F.length(source_file) - F.length(F.replace(source_file, F.lit("_"), F.lit("")))
+    third = F.substring_index(F.substring_index(source_file, "_", 3), "_", -1)
+    bare = F.when(third.endswith(".parquet"), third.substr(F.lit(1), F.length(third) - F.lit(8))).otherwise(third)
+    return F.when(underscores >= 2, F.translate(bare, "-", "_"))
 
 
 def payment_label(code: Column) -> Column:
@@ -305,3 +310,24 @@ def location_orphans(raw: DataFrame, zones: DataFrame) -> DataFrame:
         F.coalesce(F.col("distinct_orphans"), F.lit(0)).cast("bigint").alias("distinct_orphans"),
         (F.coalesce(F.col("orphan_trips"), F.lit(0)) == 0).alias("passed"),
     )
+
+
+def daily_zone_revenue(master: DataFrame, zones: DataFrame, zone_rows: int | None = None) -> DataFrame:
+    """Trips and exact revenue per pickup day and pickup zone, with the zone's borough and name.
+
+    The trips are reduced to one row per (day, zone) before the zone names
+    are joined on, with partial aggregation inside every task first, so the
+    hot airport zone never sits whole in one task and the join sees only the
+    small aggregated side.
+    """
+    per = master.groupBy(_pickup_day(), F.col("pickup_locid")).agg(
+        F.count(F.lit(1)).alias("trips"), exact_sum(F.col("total_amount")).alias("revenue")
+    )
+    names = zones.select(
+        F.col("LocationID").alias("pickup_locid"), F.col("Borough").alias("borough"), F.col("Zone").alias("zone")
+    )
+    return (
+        per.join(maybe_broadcast(names, zone_rows), "pickup_locid", "left")
+        .select("pickup_day", "pickup_locid", "borough", "zone", "trips", "revenue")
+        .orderBy(F.col("pickup_day").asc_nulls_last(), F.col("pickup_locid").asc_nulls_last())
+    )

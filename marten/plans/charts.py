@@ -75,7 +75,25 @@ REGION_SCHEMA = T.StructType(
     [T.StructField("region_id", T.LongType()), T.StructField("country_name", T.StringType())]
 )
 
+ENTRY_FIELDS = [
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("artist_id", T.LongType()),
+    T.StructField("track_id", T.LongType()),
+    T.StructField("region_id", T.LongType()),
+    T.StructField("chart_date", T.DateType()),
+    T.StructField("chart_position", T.LongType()),
+    T.StructField("streams", T.LongType()),
+]
+
 DIMENSIONS = {"artists": ARTISTS_SCHEMA, "tracks": TRACKS_SCHEMA, "region": REGION_SCHEMA}
+
+# Schemas of the loaded tables; reading with them skips schema inference.
+LOADED_SCHEMAS = {
+    **DIMENSIONS,
+    "chart_entries": T.StructType(ENTRY_FIELDS + [T.StructField("chart_year", T.IntegerType())]),
+    "chart_entries_clean": T.StructType(ENTRY_FIELDS),
+    "rejects": T.StructType(ENTRY_FIELDS + [T.StructField("reason", T.StringType())]),
+}
 LOADED_TABLES = ["artists", "tracks", "region", "chart_entries"]
 
 # CSV dialect of the dimension files: RFC 4180 quoting (a quote inside a
@@ -124,6 +142,9 @@ class ChartStore:
     def fact_normalized(self) -> str:
         return f"{self.root}/normalized/chart_entries_normalized"
 
+    def load_report(self, version: str, name: str) -> str:
+        return f"{self.root}/load_reports/{version}/{name}"
+
     @property
     def validation(self) -> str:
         return f"{self.root}/validation"
@@ -249,18 +270,29 @@ def run_load(spark: SparkSession, store: ChartStore, fail_after: str | None = No
     if fail_after == "chart_entries":
         raise StageFailed("load stopped after chart_entries")
     loaded.commit(version)
+    write_load_report(spark, store, version)
     return version
 
 
+def write_load_report(spark: SparkSession, store: ChartStore, version: str) -> None:
+    """Row counts per loaded table and rows and size per yearly partition, next to the load."""
+    table_row_counts(spark, store, version).write.mode("overwrite").parquet(store.load_report(version, "row_counts"))
+    partition_sizes(spark, store.loaded.path(version, "chart_entries")).write.mode("overwrite").parquet(
+        store.load_report(version, "partition_sizes")
+    )
+
+
 def loaded_table(spark: SparkSession, store: ChartStore, name: str, version: str | None = None) -> DataFrame:
     """A table of the newest committed load (or of ``version``)."""
     v = version or store.loaded.current()
-    return spark.read.parquet(store.loaded.path(v, name))
+    schema = LOADED_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(store.loaded.path(v, name))
 
 
-def table_row_counts(spark: SparkSession, store: ChartStore) -> DataFrame:
+def table_row_counts(spark: SparkSession, store: ChartStore, version: str | None = None) -> DataFrame:
     """Rows of each loaded table, one aggregation per table unioned into one result."""
-    v = store.loaded.current()
+    v = version or store.loaded.current()
     parts = [
         loaded_table(spark, store, t, v).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(t).alias("table_name"), "rows"
@@ -312,7 +344,10 @@ def partition_sizes(spark: SparkSession, path: str) -> DataFrame:
 # Validation -----------------------------------------------------------------
 
 
-def _loaded(spark: SparkSession, store: ChartStore) -> dict[str, DataFrame]:
+def _loaded(spark: SparkSession, store: ChartStore, tables: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """The tables of the newest committed load, read once and shared by the checks."""
+    if tables is not None:
+        return tables
     v = store.loaded.current()
     return {t: loaded_table(spark, store, t, v) for t in LOADED_TABLES + ["chart_entries_clean"]}
 
@@ -322,9 +357,9 @@ def source_entries(tables: dict[str, DataFrame]) -> DataFrame:
     return tables["chart_entries_clean"].where(F.col("chart_date").isNotNull())
 
 
-def dq_row_counts(spark: SparkSession, store: ChartStore) -> DataFrame:
+def dq_row_counts(spark: SparkSession, store: ChartStore, tables=None) -> DataFrame:
     """Per table: records of the file it was loaded from vs rows of the loaded table."""
-    t = _loaded(spark, store)
+    t = _loaded(spark, store, tables)
     files = {
         "artists": read_dimension(spark, store, "artists"),
         "tracks": read_dimension(spark, store, "tracks"),
@@ -352,9 +387,9 @@ def dq_row_counts(spark: SparkSession, store: ChartStore) -> DataFrame:
 FK_COLUMNS = [("artist_id", "artists"), ("track_id", "tracks"), ("region_id", "region")]
 
 
-def dq_orphans(spark: SparkSession, store: ChartStore) -> DataFrame:
+def dq_orphans(spark: SparkSession, store: ChartStore, tables=None) -> DataFrame:
     """Per foreign key of the fact: rows whose id is null or missing from its dimension."""
-    t = _loaded(spark, store)
+    t = _loaded(spark, store, tables)
     parts = [
         dq.orphan_count(t["chart_entries"], fk, t[parent], fk).select(F.lit(fk).alias("fk_column"), "orphan_rows")
         for fk, parent in FK_COLUMNS
@@ -365,33 +400,35 @@ def dq_orphans(spark: SparkSession, store: ChartStore) -> DataFrame:
     return out.withColumn("passed", F.col("orphan_rows") == 0)
 
 
-def dq_nulls(spark: SparkSession, store: ChartStore) -> DataFrame:
-    fact = _loaded(spark, store)["chart_entries"]
+def dq_nulls(spark: SparkSession, store: ChartStore, tables=None) -> DataFrame:
+    fact = _loaded(spark, store, tables)["chart_entries"]
     return dq.null_row_count(fact, ["chart_date", "chart_position", "streams"]).withColumn(
         "passed", F.col("null_rows") == 0
     )
 
 
-def dq_duplicate_examples(spark: SparkSession, store: ChartStore, n: int = 3) -> DataFrame:
+def dq_duplicate_examples(spark: SparkSession, store: ChartStore, n: int = 3, tables=None) -> DataFrame:
     """Up to ``n`` duplicated entry keys of the loaded fact with their sizes, smallest keys first."""
-    fact = _loaded(spark, store)["chart_entries"]
+    fact = _loaded(spark, store, tables)["chart_entries"]
     return dq.duplicate_key_groups(fact, dd.ENTRY_KEY).orderBy(*dd.ENTRY_KEY).limit(n)
 
 
-def dq_duplicates(spark: SparkSession, store: ChartStore) -> DataFrame:
-    fact = _loaded(spark, store)["chart_entries"]
+def dq_duplicates(spark: SparkSession, store: ChartStore, tables=None) -> DataFrame:
+    fact = _loaded(spark, store, tables)["chart_entries"]
     groups = dq.duplicate_key_groups(fact, dd.ENTRY_KEY).agg(F.count(F.lit(1)).alias("duplicate_groups"))
     return groups.withColumn("passed", F.col("duplicate_groups") == 0)
 
 
-def dq_spot_check(spark: SparkSession, store: ChartStore) -> DataFrame:
-    t = _loaded(spark, store)
+def dq_spot_check(spark: SparkSession, store: ChartStore, tables=None) -> DataFrame:
+    t = _loaded(spark, store, tables)
     return dq.spot_check(source_entries(t), t["chart_entries"], "entry_id", dd.ENTRY_KEY, "streams")
 
 
-def dq_reconcile(spark: SparkSession, store: ChartStore, sample_every: int | None = None) -> DataFrame:
+def dq_reconcile(
+    spark: SparkSession, store: ChartStore, sample_every: int | None = None, tables=None
+) -> DataFrame:
     """Every source entry (or those with entry_id divisible by ``sample_every``) found in the fact."""
-    t = _loaded(spark, store)
+    t = _loaded(spark, store, tables)
     source = source_entries(t)
     if sample_every:
         source = source.where(F.col("entry_id") % F.lit(sample_every) == 0)
@@ -404,9 +441,9 @@ def dq_reconcile(spark: SparkSession, store: ChartStore, sample_every: int | Non
     )
 
 
-def dq_constraints(spark: SparkSession, store: ChartStore) -> DataFrame:
+def dq_constraints(spark: SparkSession, store: ChartStore, tables=None) -> DataFrame:
     """Declared keys, not-null columns and the track-to-artist link of the loaded tables."""
-    t = _loaded(spark, store)
+    t = _loaded(spark, store, tables)
     checks = [
         ("artists_pk_unique", dq.unique_violations(t["artists"], ["artist_id"])),
         ("artists_pk_not_null", dq.not_null_violations(t["artists"], ["artist_id"])),
@@ -427,22 +464,23 @@ def dq_constraints(spark: SparkSession, store: ChartStore) -> DataFrame:
 
 def validation_report(spark: SparkSession, store: ChartStore) -> DataFrame:
     """One row per check with its violations, plus an overall row counting failed checks."""
-    rc = dq_row_counts(spark, store).agg(F.count(F.when(~F.col("match"), 1)).alias("violations"))
+    t = _loaded(spark, store)
+    rc = dq_row_counts(spark, store, tables=t).agg(F.count(F.when(~F.col("match"), 1)).alias("violations"))
     parts = [rc.select(F.lit("row_counts").alias("check"), F.col("violations").cast("bigint"))]
-    orph = dq_orphans(spark, store)
+    orph = dq_orphans(spark, store, tables=t)
     for fk, _ in FK_COLUMNS:
         parts.append(
             orph.where(F.col("fk_column") == fk).select(
                 F.lit(f"fk_{fk}").alias("check"), F.col("orphan_rows").cast("bigint").alias("violations")
             )
         )
-    parts.append(dq_nulls(spark, store).select(F.lit("nulls").alias("check"), F.col("null_rows").alias("violations")))
+    parts.append(dq_nulls(spark, store, tables=t).select(F.lit("nulls").alias("check"), F.col("null_rows").alias("violations")))
     parts.append(
-        dq_duplicates(spark, store).select(
+        dq_duplicates(spark, store, tables=t).select(
             F.lit("duplicates").alias("check"), F.col("duplicate_groups").alias("violations")
         )
     )
-    spot = dq_spot_check(spark, store).agg(F.max("found").alias("found"))
+    spot = dq_spot_check(spark, store, tables=t).agg(F.max("found").alias("found"))
     parts.append(
         spot.select(
             F.lit("spot_check").alias("check"),
@@ -461,8 +499,9 @@ def validation_report(spark: SparkSession, store: ChartStore) -> DataFrame:
 
 def run_validate(spark: SparkSession, store: ChartStore, strict: bool = True) -> DataFrame:
     """Write the validation report; with ``strict`` an overall FAIL raises."""
-    validation_report(spark, store).write.mode("overwrite").parquet(store.validation)
-    report = spark.read.parquet(store.validation)
+    validation_report(spark, store).write.mode("overwrite").parquet(store.validation + "/report")
+    dq_duplicate_examples(spark, store).write.mode("overwrite").parquet(store.validation + "/duplicate_examples")
+    report = spark.read.parquet(store.validation + "/report")
     if strict:
         failed = report.where(~F.col("passed")).select("check").collect()
         if failed:
@@ -474,8 +513,8 @@ def run_validate(spark: SparkSession, store: ChartStore, strict: bool = True) ->
 
 
 def _report_inputs(spark: SparkSession, store: ChartStore):
-    t = _loaded(spark, store)
-    return t["chart_entries"], t["tracks"], t["artists"], t["region"]
+    v = store.loaded.current()
+    return tuple(loaded_table(spark, store, name, v) for name in ("chart_entries", "tracks", "artists", "region"))
 
 
 def top_tracks_report(spark: SparkSession, store: ChartStore, year: int = REPORT_YEAR) -> DataFrame:
@@ -573,6 +612,8 @@ def charts_landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def charts_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column profile of the raw export; the text profile is written next to it in a run folder."""
+    write_text_profile(spark, data_dir, new_run_dir(spark, "charts-profile") + "/initial_data_profile")
     return column_profile(scan_charts(spark, data_dir))
 
 
@@ -742,3 +783,8 @@ def charts_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def charts_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_charts(spark, scan_charts(spark, data_dir), _fresh_store(spark))
+
+
+def charts_region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cleaned region: first and last chart day and the days without a chart in between."""
+    return ops.region_coverage(ops.clean_charts(scan_charts(spark, data_dir)))

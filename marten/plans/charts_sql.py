@@ -312,3 +312,9 @@ SELECT line_no, artist_name, track_name, country_name, chart_position, chart_dat
 QUALIFY row_number() OVER (
   PARTITION BY artist_name, track_name, country_name, chart_position, chart_date
   ORDER BY streams DESC, line_no) = 1"""
+
+REGION_COVERAGE_SQL = f"""WITH {CLEAN_CTE},
+days AS (SELECT DISTINCT country_name, chart_date FROM clean WHERE chart_date IS NOT NULL)
+SELECT country_name, min(chart_date) AS first_day, max(chart_date) AS last_day, COUNT(*) AS chart_days,
+       CAST(datediff('day', min(chart_date), max(chart_date)) + 1 - COUNT(*) AS BIGINT) AS missing_days
+FROM days GROUP BY country_name"""

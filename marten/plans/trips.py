@@ -299,3 +299,10 @@ def trips_month_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
             raise
     write_cleaned(raw, store, [DEFAULT_PERIOD])
     return stored_period_counts(spark, store)
+
+
+def trips_daily_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup day and pickup zone of the default period: trips and exact revenue, with zone names."""
+    zones = read_zones(spark, zones_path(data_dir))
+    master = read_master(spark, _master_store(spark, data_dir), DEFAULT_PERIOD)
+    return ops.daily_zone_revenue(master, zones, zones.count())

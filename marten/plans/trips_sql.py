@@ -169,3 +169,10 @@ FROM master WHERE pickup_datetime IS NOT NULL GROUP BY 1 ORDER BY 1"""
 DAILY_REVENUE_BY_PAYMENT_SQL = f"""{MASTER_CTE}
 SELECT {_DAY} AS pickup_day, payment_type, COUNT(*) AS trips, {_exact_sum('total_amount')} AS revenue
 FROM master GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST"""
+
+DAILY_ZONE_REVENUE_SQL = f"""{MASTER_CTE},
+per AS (SELECT {_DAY} AS pickup_day, pickup_locid, COUNT(*) AS trips, {_exact_sum('total_amount')} AS revenue
+        FROM master GROUP BY 1, 2)
+SELECT p.pickup_day, p.pickup_locid, z.Borough AS borough, z.Zone AS zone, p.trips, p.revenue
+FROM per p LEFT JOIN taxi_zones z ON z.LocationID = p.pickup_locid
+ORDER BY 1 NULLS LAST, 2 NULLS LAST"""

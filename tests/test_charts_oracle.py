@@ -164,3 +164,7 @@ def test_strict_validation_fails_on_damaged_load(spark, store):
     assert not report["row_counts"]["passed"] and not report["overall"]["passed"]
     with pytest.raises(jobs.StageFailed):
         jobs.run_validate(spark, bad, strict=True)
+
+
+def test_region_coverage(raw, odd_dir):
+    assert_same(ops.region_coverage(ops.clean_charts(raw)), odd_dir, sql.REGION_COVERAGE_SQL)

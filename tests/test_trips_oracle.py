@@ -116,3 +116,9 @@ def test_single_pass_equals_full_outer_on_dated_rows(spark, store, odd_dir):
 
 def test_month_rerun_after_stop(spark, odd_dir):
     assert_same(jobs.trips_month_rerun(spark, odd_dir), odd_dir, sql.CLEANED_ROWS_PER_PERIOD_SQL)
+
+
+def test_daily_zone_revenue(spark, store, odd_dir):
+    zones = read_zones(spark, jobs.zones_path(odd_dir))
+    out = ops.daily_zone_revenue(jobs.read_master(spark, store, PERIOD), zones, zones.count())
+    assert_same(out, odd_dir, sql.DAILY_ZONE_REVENUE_SQL, ordered=True)
