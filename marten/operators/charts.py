@@ -182,3 +182,29 @@ def region_coverage(clean: DataFrame) -> DataFrame:
     return per.select(
         "country_name", "first_day", "last_day", "chart_days", (span - F.col("chart_days")).cast("bigint").alias("missing_days")
     )
+
+
+def track_url_conflicts(clean: DataFrame) -> DataFrame:
+    """(track, artist) pairs whose lines carry more than one url, as a data-quality report.
+
+    The track dimension keeps the url of a pair's first line, so every pair
+    listed here loses urls in the load.  A null url counts as one value.
+    Lines are first reduced to distinct (track, artist, url) triples with
+    partial aggregation, so a pair with millions of lines is combined on the
+    map side and never counted in one task.
+    """
+    triples = clean.groupBy("track_name", "artist_name", "url").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("line_no").alias("first_line")
+    )
+    pairs = triples.groupBy("track_name", "artist_name").agg(
+        F.count(F.lit(1)).alias("url_count"),
+        F.sum("lines").alias("line_count"),
+        F.min(F.struct("first_line", "url")).alias("first"),
+    )
+    return pairs.where(F.col("url_count") > 1).select(
+        "track_name",
+        "artist_name",
+        F.col("url_count").cast("bigint").alias("url_count"),
+        F.col("line_count").cast("bigint").alias("line_count"),
+        F.col("first.url").alias("kept_url"),
+    )

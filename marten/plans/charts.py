@@ -788,3 +788,8 @@ def charts_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def charts_region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cleaned region: first and last chart day and the days without a chart in between."""
     return ops.region_coverage(ops.clean_charts(scan_charts(spark, data_dir)))
+
+
+def charts_track_url_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(track, artist) pairs of the cleaned lines with more than one url, and the url the load keeps."""
+    return ops.track_url_conflicts(ops.clean_charts(scan_charts(spark, data_dir)))

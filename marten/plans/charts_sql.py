@@ -318,3 +318,17 @@ days AS (SELECT DISTINCT country_name, chart_date FROM clean WHERE chart_date IS
 SELECT country_name, min(chart_date) AS first_day, max(chart_date) AS last_day, COUNT(*) AS chart_days,
        CAST(datediff('day', min(chart_date), max(chart_date)) + 1 - COUNT(*) AS BIGINT) AS missing_days
 FROM days GROUP BY country_name"""
+
+TRACK_URL_CONFLICTS_SQL = f"""WITH {CLEAN_CTE},
+firsts AS (
+  SELECT track_name, artist_name, url FROM clean
+  QUALIFY row_number() OVER (PARTITION BY track_name, artist_name ORDER BY line_no) = 1
+),
+pairs AS (
+  SELECT track_name, artist_name, COUNT(DISTINCT coalesce(url, chr(0))) AS url_count, COUNT(*) AS line_count
+  FROM clean GROUP BY track_name, artist_name HAVING COUNT(DISTINCT coalesce(url, chr(0))) > 1
+)
+SELECT p.track_name, p.artist_name, CAST(p.url_count AS BIGINT) AS url_count,
+       CAST(p.line_count AS BIGINT) AS line_count, f.url AS kept_url
+FROM pairs p JOIN firsts f
+  ON p.track_name IS NOT DISTINCT FROM f.track_name AND p.artist_name IS NOT DISTINCT FROM f.artist_name"""

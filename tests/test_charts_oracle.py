@@ -168,3 +168,7 @@ def test_strict_validation_fails_on_damaged_load(spark, store):
 
 def test_region_coverage(raw, odd_dir):
     assert_same(ops.region_coverage(ops.clean_charts(raw)), odd_dir, sql.REGION_COVERAGE_SQL)
+
+
+def test_track_url_conflicts(raw, odd_dir):
+    assert_same(ops.track_url_conflicts(ops.clean_charts(raw)), odd_dir, sql.TRACK_URL_CONFLICTS_SQL)

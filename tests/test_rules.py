@@ -203,3 +203,29 @@ def test_top_tracks_groups_by_names_and_formats(spark):
     artists = spark.createDataFrame([(10, "Star"), (11, "Star"), (12, None)], "artist_id bigint, artist_name string")
     got = [tuple(r) for r in rp.top_tracks_year(fact, tracks, artists, 2021).collect()]
     assert got == [("Other", None, "1,000,000"), ("Hit", "Star", "235,567")]
+
+
+def test_track_url_conflicts_against_brute_force(spark):
+    rows = [
+        (1, "Song", "B", "u1", "Peru"),
+        (2, "Song", "B", "u2", "Peru"),
+        (3, "Song", "B", None, "Peru"),     # a null url is one more value
+        (4, "Song", "A", "u1", "Peru"),     # same track, other artist: no conflict
+        (5, None, None, "u5", "Peru"),
+        (6, None, None, "u6", "Peru"),      # null names pair with each other
+        (7, "Solo", "C", "u7", "Peru"),
+        (8, "Solo", "C", "u7", "Chile"),    # one url over many lines: no conflict
+    ] + [(100 + i, "Hot", "H", f"h{i % 2}", "Peru") for i in range(500)]
+    clean = clean_lines(spark, rows)
+    got = {(r["track_name"], r["artist_name"]): (r["url_count"], r["line_count"], r["kept_url"])
+           for r in chart_ops.track_url_conflicts(clean).collect()}
+    by_pair = {}
+    for line_no, track, artist, url, _ in rows:
+        by_pair.setdefault((track, artist), []).append((line_no, url))
+    want = {}
+    for pair, lines in by_pair.items():
+        urls = {u for _, u in lines}
+        if len(urls) > 1:
+            want[pair] = (len(urls), len(lines), min(lines)[1])
+    assert got == want
+    assert got[("Song", "B")] == (3, 3, "u1") and got[("Hot", "H")] == (2, 500, "h0")
