@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from marten.llm.blocks import row_blocks
 
-#: Labelled texts read for each language, and the characters of them that its automaton holds.
+#: Labelled texts that each language's automaton learns from, and the characters that it takes of each.
 SAMPLE_DOCS = 200
-SAMPLE_CHARS = 16_000
+SAMPLE_CHARS = 80
 #: Parsing starts anew after so many characters, for all languages alike.
 BLOCK = 256
 UNDETERMINED = "und"
@@ -98,28 +98,19 @@ class PhraseCounter:
 
 
 def sample_texts(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, str]:
-    """A bounded sample for each language: different texts, spread by their hash.
+    """For each language one stretch, at a place chosen by hash, of each of SAMPLE_DOCS texts.
 
-    Rows without text or language are left out.
+    Equal stretches count once. Rows without text or language are left out.
     """
-    rows = labelled.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(
-        F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("key")
-    )
-    order = Window.partitionBy("lang").orderBy("key")
-    few = rows.select("lang", "key").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_DOCS)
-    kept = rows.join(F.broadcast(few.select("lang", "key")), ["lang", "key"]).groupBy("lang", "key").agg(F.min("text").alias("text"))
+    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text <> ''")
+    start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1)))
+    stretches = rows.select("lang", F.substr("text", start.cast("int"), F.lit(SAMPLE_CHARS)).alias("part")).distinct()
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("part"), "part")
+    few = stretches.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_DOCS)
     parts: dict[str, list[str]] = {}
-    part = F.substring("text", 1, SAMPLE_CHARS).alias("text")
-    for row in kept.select("lang", "key", part).orderBy("lang", "key").toLocalIterator():
-        parts.setdefault(row.lang, []).append(row.text)
-    return {k: _even(v) for k, v in parts.items()}
-
-
-def _even(texts: list[str]) -> str:
-    """An equal share of each text, SAMPLE_CHARS together."""
-    share = max(1, SAMPLE_CHARS // len(texts))
-    joined = "\n".join(t[:share] for t in texts)
-    return (joined + "\n" + "\n".join(t[share:] for t in texts))[:SAMPLE_CHARS]
+    for row in few.orderBy("lang", "n").collect():
+        parts.setdefault(row.lang, []).append(row.part)
+    return {k: "\n".join(v) for k, v in parts.items()}
 
 
 def identify_language(docs: DataFrame, samples: dict[str, str], *keep: str | Column, text: str = "text") -> DataFrame:

@@ -20,10 +20,11 @@ from marten.llm.blocks import row_blocks
 PASSAGE_BYTES = 600
 FEATURES = 1024
 HIDDEN = 16
-#: Labelled documents that the model is fitted on, and the bytes of each that it learns from.
+#: Labelled documents that the model is fitted on, and the characters that each may have at most.
 SAMPLE_DOCS = 4_000
-SAMPLE_BYTES = 12_000
-EPOCHS = 25
+SAMPLE_CHARS = 20_000
+#: Steps of the fit, each on 64 documents.
+STEPS = 1_600
 THRESHOLD = 0.3
 
 
@@ -77,16 +78,15 @@ class AttentionModel:
         rng = np.random.default_rng(seed)
         shapes = {"v": (FEATURES + 1, HIDDEN), "u": (FEATURES + 1, HIDDEN), "w": (HIDDEN,), "c": (FEATURES + 1,), "b": (1,)}
         model = cls(**{k: rng.normal(0, 0.3 if k in "vuw" else 0, s).astype(np.float32) for k, s in shapes.items()})
-        y, moments, step = np.array(labels, np.float32), {k: [0.0, 0.0] for k in shapes}, 0
+        y, moments = np.array(labels, np.float32), {k: [0.0, 0.0] for k in shapes}
         groups = [encode_passages(texts[i : i + 64]) for i in range(0, len(texts), 64)]
-        for _ in range(EPOCHS):
-            for g in rng.permutation(len(groups)):
-                step += 1
-                for k, slope in model._slopes(*groups[g], y[g * 64 : g * 64 + 64]).items():
-                    m = moments[k]
-                    m[0], m[1] = 0.9 * m[0] + 0.1 * slope, 0.99 * m[1] + 0.01 * slope**2
-                    change = m[0] / (1 - 0.9**step) / (np.sqrt(m[1] / (1 - 0.99**step)) + 1e-8)
-                    setattr(model, k, (getattr(model, k) - 0.02 * change).astype(np.float32))
+        for step in range(1, STEPS + 1) if groups else ():
+            g = rng.integers(len(groups))
+            for k, slope in model._slopes(*groups[g], y[g * 64 : g * 64 + 64]).items():
+                m = moments[k]
+                m[0], m[1] = 0.9 * m[0] + 0.1 * slope, 0.99 * m[1] + 0.01 * slope**2
+                change = m[0] / (1 - 0.9**step) / (np.sqrt(m[1] / (1 - 0.99**step)) + 1e-8)
+                setattr(model, k, (getattr(model, k) - 0.02 * change).astype(np.float32))
         return model
 
     def _slopes(self, x: np.ndarray, passages: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
@@ -106,30 +106,31 @@ class AttentionModel:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality") -> AttentionModel:
-    """A model fitted on at most SAMPLE_DOCS labelled documents, chosen by a hash of their id.
+    """A model fitted on at most SAMPLE_DOCS labelled documents of up to SAMPLE_CHARS characters, chosen by a hash of their id.
 
     `labels` holds doc_id and the label (0 or 1). Null labels, ids and texts are left out.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
     few = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS)
-    rows = docs.select("doc_id", F.substring(text, 1, SAMPLE_BYTES).alias("text")).dropna().join(F.broadcast(few), "doc_id")
-    sample = rows.select("text", "label").orderBy(F.xxhash64("text", "label")).collect()
+    short = docs.select("doc_id", F.col(text).alias("text")).where(F.length("text") <= SAMPLE_CHARS)
+    rows = short.join(F.broadcast(few), "doc_id").select("text", "label")
+    sample = rows.orderBy(F.xxhash64("text", "label")).limit(SAMPLE_DOCS).collect()
     return AttentionModel.fit([r.text for r in sample], [r.label for r in sample])
 
 
-def score_quality(docs: DataFrame, model: AttentionModel, *keep: str | Column, text: str = "text") -> DataFrame:
-    """The `keep` columns of every row with `quality_score`, from 0 to 1 (higher: better), over the whole text.
+def score_quality(docs: DataFrame, model: AttentionModel, *keep: str | Column, text: str = "text", score: str = "quality_score") -> DataFrame:
+    """The `keep` columns of every row with one named `score`, from 0 to 1 (higher: better), over the whole text.
 
     A null text counts as empty; an empty one is a single passage without features.
     """
     rows = docs.select(*keep, F.col(text).alias("__text"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("__text").schema) + ", quality_score double"
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("__text").schema) + f", `{score}` double"
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in row_blocks(batches, "__text"):
             columns = [batch.column(i) for i in range(batch.num_columns - 1)] + [pa.array(shared.value.score(texts))]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "quality_score"])
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], score])
 
     return rows.mapInArrow(run, schema)
 
@@ -137,7 +138,8 @@ def score_quality(docs: DataFrame, model: AttentionModel, *keep: str | Column, t
 def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score at least `threshold`, with the columns they had."""
     names = [f"`{c}`" for c in docs.columns]
-    return score_quality(docs, fit_quality(docs, labels), *names).where(F.col("quality_score") >= threshold).select(*names)
+    scored = score_quality(docs, fit_quality(docs, labels), *names, score="__score")
+    return scored.where(F.col("__score") >= threshold).select(*names)
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:

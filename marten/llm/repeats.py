@@ -9,7 +9,7 @@ compared one by one, and of equal segments only the first is looked at.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -121,10 +121,10 @@ class Passages:
         empty = [np.zeros(0, np.int64)] * 5
         return tuple(np.concatenate(x) for x in zip(empty, *found, strict=True))
 
-    def spans(self, marks: list[dict], units: int) -> np.ndarray:
+    def spans(self, marks: Sequence[dict], units: int) -> np.ndarray:
         """Maximal removed runs [start, end) of a text: all marked windows but those marked to keep."""
         windows = units - self.length + 1
-        if windows <= 0 or not marks:
+        if windows <= 0 or not len(marks):
             return np.zeros((0, 2), np.int64)
         table = np.array([(m["start"], m["start"] + m["windows"], m["keep"]) for m in marks], np.int64)
         table[:, :2] = np.minimum(table[:, :2], windows)
@@ -172,8 +172,8 @@ def variants(segments: DataFrame) -> DataFrame:
 
 def with_text(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The texts of the documents that have places, with the list of them in `marks`."""
-    marks = places.groupBy("doc_id").agg(F.collect_list(F.struct(*[c for c in places.columns if c != "doc_id"])).alias("marks"))
-    return numbered(docs).join(marks, "doc_id")
+    each = places.groupBy("doc_id").agg(F.collect_list(F.struct(*[c for c in places.columns if c != "doc_id"])).alias("marks"))
+    return numbered(docs).join(each, "doc_id")
 
 
 def single_windows(docs: DataFrame, places: DataFrame, passages: Passages, first: bool) -> DataFrame:
@@ -186,9 +186,9 @@ def single_windows(docs: DataFrame, places: DataFrame, passages: Passages, first
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in row_blocks(batches, "text"):
-            for i, marks in enumerate(batch.column("marks").to_pylist()):
+            for i, places_here in enumerate(batch.column("marks").to_pylist()):
                 units, _ = passages.values([texts[i].encode()])
-                for m in marks:
+                for m in places_here:
                     part = units[m["start"] : m["start"] + m["windows"] + passages.length - 1]
                     if len(part) >= passages.length:
                         hashes = RollingHash(BYTE_VALUES[part] if part.dtype == np.uint8 else part).windows(passages.length)
@@ -204,21 +204,30 @@ def single_windows(docs: DataFrame, places: DataFrame, passages: Passages, first
     return (kept if first else kept.where("once")).select("place.*", F.lit(1).alias("windows"))
 
 
-def with_marks(docs: DataFrame, segments: DataFrame, kept: DataFrame) -> DataFrame:
-    """Every row's doc_id and text with `marks`, from which Passages.spans tells what to remove."""
-    marks = segments.select("doc_id", "start", "windows", F.lit(0).alias("keep")).unionByName(
+def marks(segments: DataFrame, kept: DataFrame) -> DataFrame:
+    """(doc_id, marks): for each document what Passages.spans needs to tell what goes."""
+    found = segments.select("doc_id", "start", "windows", F.lit(0).alias("keep")).unionByName(
         kept.select("doc_id", "start", "windows", F.lit(1).alias("keep"))
     )
-    marks = marks.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "keep")).alias("marks"))
-    without = docs.select("doc_id", "text").where(F.col("doc_id").isNull()).withColumn("marks", F.lit(None).cast(marks.schema["marks"].dataType))
-    return numbered(docs).join(marks, "doc_id", "left").unionByName(without)
+    return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "keep")).alias("marks"))
 
 
-def cut(marked: DataFrame, passages: Passages, split: Callable[[str], list | bytes], join: Callable[[list], str | bytes], kind: str) -> DataFrame:
+def slices(passages: Passages, units: list | bytes, found: Sequence[dict]) -> tuple[list, list]:
+    """What is left of the units, in order, and the removed [start, end) runs."""
+    runs = passages.spans(found, len(units)).tolist()
+    edges = [0, *(x for run in runs for x in run), len(units)]
+    return [units[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)], runs
+
+
+def cut(docs: DataFrame, found: DataFrame, passages: Passages, split: Callable[[str], list | bytes], join: Callable[[list], str | bytes], kind: str) -> DataFrame:
     """(doc_id, kept, units, spans): what is left of each text, its units before, and the removed [start, end) runs.
 
-    `split` gives a text's units and `join` puts the remaining slices of them together.
+    `found` has the marks of documents, `split` gives a text's units and `join` puts the remaining slices
+    of them together.
     """
+    marked = numbered(docs).join(found, "doc_id", "left")
+    without = docs.select("doc_id", "text").where(F.col("doc_id").isNull())  # apart, as they would all meet in one task of the join
+    marked = marked.unionByName(without, allowMissingColumns=True)
     schema = f"doc_id {marked.schema['doc_id'].dataType.simpleString()}, kept {kind}, units long, spans array<struct<start:long,end:long>>"
     arrow = {"string": pa.string(), "binary": pa.binary()}[kind]
     spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -226,11 +235,10 @@ def cut(marked: DataFrame, passages: Passages, split: Callable[[str], list | byt
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in row_blocks(batches, "text"):
             kept, sizes, spans = [], [], []
-            for text, marks in zip(texts, batch.column("marks").to_pylist(), strict=True):
+            for text, own in zip(texts, batch.column("marks").to_pylist(), strict=True):
                 units = split(text)
-                runs = passages.spans(marks or [], len(units)).tolist()
-                edges = [0, *(x for run in runs for x in run), len(units)]
-                kept.append(join([units[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)]))
+                left, runs = slices(passages, units, own or [])
+                kept.append(join(left))
                 sizes.append(len(units))
                 spans.append([{"start": a, "end": b} for a, b in runs])
             columns = [batch.column("doc_id"), pa.array(kept, arrow), pa.array(sizes, pa.int64()), pa.array(spans, spans_type)]

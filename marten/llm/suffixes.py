@@ -12,12 +12,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marten.llm.blocks import row_blocks, whole_groups
-from marten.llm.repeats import Passages, byte_values, cut, repeated_segments, single_windows, variants, with_marks, with_text
+from marten.llm.repeats import Passages, byte_values, cut, marks, repeated_segments, single_windows, slices, variants, with_text
 
 STRING = Passages(byte_values, length=400, anchor=64)
 #: Different stretches with one anchor that a task sorts together; where there are more, their strings are counted by hash.
@@ -110,9 +111,9 @@ def _stretches(docs: DataFrame, places: DataFrame, string: Passages) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in row_blocks(batches, "text"):
             found = []
-            for i, marks in enumerate(batch.column("marks").to_pylist()):
+            for i, here in enumerate(batch.column("marks").to_pylist()):
                 raw = texts[i].encode()
-                found += [(i, m["start"], m["anchor"], m["single"], raw[m["start"] : m["start"] + m["windows"] + string.length - 1]) for m in marks]
+                found += [(i, m["start"], m["anchor"], m["single"], raw[m["start"] : m["start"] + m["windows"] + string.length - 1]) for m in here]
             owner, *rest = zip(*found, strict=True)
             kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.binary()]
             columns = [pa.array(x, kind) for x, kind in zip(rest, kinds, strict=True)]
@@ -141,6 +142,18 @@ def single_strings(docs: DataFrame, places: DataFrame, string: Passages) -> Data
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, start long, windows int")
 
 
+def find_repeated_strings(docs: DataFrame, string: Passages = STRING) -> DataFrame:
+    """(doc_id, marks): where strings that also start anywhere else are, for every document that has some."""
+    segments = repeated_segments(docs, string)
+    each = variants(segments)
+    place = ["doc_id", "start", "windows"]
+    alone = each.where("variants = 1 and single").select(place)
+    few = each.where(f"variants between 2 and {SORTED_TOGETHER}").select(*place, "anchor", "single")
+    many = each.where(f"variants > {SORTED_TOGETHER}").select(*place, "single")
+    kept = alone.unionByName(single_strings(docs, few, string)).unionByName(single_windows(docs, many, string, first=False))
+    return marks(segments, kept)
+
+
 def remove_repeated_strings(docs: DataFrame, string: Passages = STRING) -> DataFrame:
     """(doc_id, kept, units, spans) for every row: its bytes without those in a string that also starts anywhere else.
 
@@ -150,24 +163,25 @@ def remove_repeated_strings(docs: DataFrame, string: Passages = STRING) -> DataF
     empty. Rows without a doc_id stay whole and take no part; rows that share a doc_id count as one
     document.
     """
-    segments = repeated_segments(docs, string)
-    each = variants(segments)
-    place = ["doc_id", "start", "windows"]
-    alone = each.where("variants = 1 and single").select(place)
-    few = each.where(f"variants between 2 and {SORTED_TOGETHER}").select(*place, "anchor", "single")
-    many = each.where(f"variants > {SORTED_TOGETHER}").select(*place, "single")
-    kept = alone.unionByName(single_strings(docs, few, string)).unionByName(single_windows(docs, many, string, first=False))
-    return cut(with_marks(docs, segments, kept), string, str.encode, b"".join, "binary")
+    return cut(docs, find_repeated_strings(docs, string), string, str.encode, b"".join, "binary")
 
 
 def cut_repeated_strings(docs: DataFrame, string: Passages = STRING) -> DataFrame:
-    """The documents without repeated strings, with the columns they had; a character cut in two goes whole.
+    """The documents without repeated strings, all rows with the columns they had.
 
-    Documents of which nothing stays are dropped; those that were empty before stay.
+    A character that a cut halves goes whole; a text of which nothing stays becomes empty.
     """
-    left = remove_repeated_strings(docs, string).where(F.size("spans") > 0).select("doc_id", F.col("kept").alias("__kept"))
-    text = F.when(F.col("__kept").isNull(), F.col("text")).otherwise(F.regexp_replace(F.decode("__kept", F.lit("utf-8")), "\ufffd", ""))
-    return docs.join(left, "doc_id", "left").withColumn("text", text).select(*[f"`{c}`" for c in docs.columns])
+
+    @F.pandas_udf("string")
+    def left(texts: pd.Series, found: pd.Series) -> pd.Series:
+        rows = zip(texts, found, strict=True)
+        return pd.Series([t if m is None else join(slices(string, t.encode(), m)[0]) for t, m in rows], dtype=object)
+
+    def join(parts: list[bytes]) -> str:
+        return "".join(p.decode("utf-8", "ignore") for p in parts)
+
+    found = find_repeated_strings(docs, string).withColumnRenamed("marks", "__marks")
+    return docs.join(found, "doc_id", "left").withColumn("text", left("text", "__marks")).select(*[f"`{c}`" for c in docs.columns])
 
 
 def deduplicate_strings(spark: SparkSession, data_dir: str) -> DataFrame:

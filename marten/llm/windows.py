@@ -7,7 +7,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marten.llm.repeats import Passages, cut, repeated_segments, single_windows, variants, with_marks, word_values
+from marten.llm.repeats import Passages, cut, marks, repeated_segments, single_windows, variants, word_values
 
 WINDOW = Passages(word_values, length=20, anchor=6)
 
@@ -25,8 +25,7 @@ def remove_repeated_windows(docs: DataFrame, window: Passages = WINDOW) -> DataF
     places = each.where("variants > 1").select("doc_id", "start", "windows", "single")
     alone = each.where("variants = 1").select("doc_id", "start", "windows")
     kept = alone.unionByName(single_windows(docs, places, window, first=True))
-    marked = with_marks(docs, segments, kept)
-    return cut(marked, window, lambda text: text.encode().split(), lambda parts: b" ".join(chain(*parts)).decode(), "string")
+    return cut(docs, marks(segments, kept), window, lambda text: text.encode().split(), lambda parts: b" ".join(chain(*parts)).decode(), "string")
 
 
 def deduplicate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
