@@ -15,7 +15,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from marten.sources import fs
 
@@ -44,6 +44,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/runs/{name}-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:10]}"
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """The same rows read back from the shared folder: cuts the lineage, and outlives any executor."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class VersionedTables:
     """A folder of table versions with commit markers.
 
