@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marten.plans.storage import ensure_checkpoint_dir
+from marten.plans.storage import saved
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,8 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours, then to its smaller ones. The number of steps grows with the logarithm of the longest
     chain, and links never multiply. Null ends and links of a node to itself are left out.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    links, before = links.select("a", "b").dropna().where("a <> b").distinct().checkpoint(), None
+    links, before = saved(links.select("a", "b").dropna().where("a <> b").distinct(), "links"), None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -24,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         down = raised.select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = down.groupBy("a").agg(F.min("b").alias("m"))
         moved = down.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links = moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct().checkpoint()
+        links = saved(moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct(), "links")
         now = links.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
         if now == before:
             members = links.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -17,20 +17,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marten.llm.blocks import whole_groups
-from marten.plans.storage import ensure_checkpoint_dir
+from marten.plans.storage import saved
 
 #: Neighbours that a point keeps; as many that name it are added to its list.
 DEGREE = 16
 #: Building ends when a round renews less than this share of all neighbours.
 SETTLED = 0.05
-#: Orders of all points by random hyperplanes, and the neighbours in such an order that are compared with each other.
-ORDERS, BLOCK = 2, 4096
-#: Nearest points that a search holds, how many lists it follows at a time, and how many it compares by their vectors.
-BREADTH, STRIDE, RESCORED = 600, 300, 30
+#: Ways to part all points by random hyperplanes, and the size of the parts in which all are compared.
+WAYS, BLOCK = 2, 4096
+#: Nearest points that a search holds, and how many of them it compares by their vectors.
+BREADTH, RESCORED = 600, 30
 ROWS_AT_ONCE = 100_000
-READ, OPEN, NEXT = 0, 1, 2
-POOL = "id long, code binary, node long, near float, state tinyint, least float"
-NAMES = ["id", "code", "node", "near", "state", "least"]
+#: The nearest nodes found for each id; `read` where their lists were followed, `least` is what a new one has to beat.
+POOL = "id long, code binary, node long, near float, read boolean, least float"
+NAMES = ["id", "code", "node", "near", "read", "least"]
 
 
 @dataclass(frozen=True)
@@ -60,69 +60,59 @@ def _units(codes: pa.Array, dimensions: int) -> np.ndarray:
 
 
 def _coded(rows: DataFrame, dimensions: int) -> DataFrame:
-    """(id, code, places): codes of the vectors, and a place in each of the orders."""
+    """(id, code, sides): codes of the vectors, and on which sides of the planes of each way they lie."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = np.random.default_rng(dimensions).normal(size=(dimensions, ORDERS * 60))
+        planes = np.random.default_rng(dimensions).normal(size=(dimensions, WAYS * 60))
         for batch in batches:
             x = batch.column("vector").flatten().to_numpy().reshape(-1, dimensions)
             x = x / np.abs(x).max(axis=1, keepdims=True)
-            sides = (x @ planes > 0).reshape(-1, 60)
-            places = pa.array(sides @ (1 << np.arange(60)[::-1]))
+            sides = pa.array((x @ planes > 0).reshape(-1, 60) @ (1 << np.arange(60)))
             codes = pa.array([c.tobytes() for c in np.rint(x * 127).astype(np.int8)], pa.binary())
-            offsets = pa.array(np.arange(0, len(places) + 1, ORDERS, dtype=np.int32))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), codes, pa.ListArray.from_arrays(offsets, places)], ["id", "code", "places"])
+            offsets = pa.array(np.arange(0, len(sides) + 1, WAYS, dtype=np.int32))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), codes, pa.ListArray.from_arrays(offsets, sides)], ["id", "code", "sides"])
 
-    return rows.select("id", "vector").mapInArrow(run, "id long, code binary, places array<long>")
+    return rows.select("id", "vector").mapInArrow(run, "id long, code binary, sides array<long>")
 
 
 def _first_pools(asking: DataFrame, points: DataFrame, dimensions: int, size: int) -> DataFrame:
-    """For each asking row (id, code, places) the `size` nearest points of its blocks."""
+    """For each asking row (id, code, sides) the `size` nearest points of the parts that it falls in."""
+    planes = max(0, (points.count() // BLOCK).bit_length())
     rows = asking.withColumn("asks", F.lit(True)).unionByName(points.withColumn("asks", F.lit(False)))
-    dealt = rows.select("id", "code", "asks", F.posexplode("places").alias("order", "place"))
-    dealt = dealt.repartitionByRange("order", "place", "id").sortWithinPartitions("order", "place", "id")
+    dealt = rows.select("id", "code", "asks", F.posexplode("sides").alias("way", "side"))
+    dealt = dealt.withColumn("side", F.col("side").bitwiseAND((1 << planes) - 1))
+    pieces = dealt.groupBy("way", "side").agg(F.ceil(F.count("*") / (2 * BLOCK)).alias("pieces"))
+    piece = F.pmod(F.xxhash64("id"), "pieces")  # of a part that many alike points crowd
+    dealt = dealt.join(pieces, ["way", "side"]).withColumn("part", F.xxhash64("way", "side", piece))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _rebatched(batches, BLOCK):
-            asks = batch.column("asks").to_numpy(zero_copy_only=False)
-            units, ids = _units(batch.column("code"), dimensions), batch.column("id").to_numpy()
-            who, held = np.flatnonzero(asks), np.flatnonzero(~asks)
-            near, count = units[who] @ units[held].T, min(size, len(held))
-            if near.size:
-                best = np.argpartition(-near, count - 1, axis=1)[:, :count]
-                who = np.repeat(who, count)
-                yield _pool(ids[who], batch.column("code").take(pa.array(who)), ids[held[best.ravel()]], np.take_along_axis(near, best, 1).ravel())
-
-    return dealt.select("id", "code", "asks").mapInArrow(run, POOL)
-
-
-def _rebatched(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of `rows`, all but the last."""
-    held, count = [], 0
-    for batch in batches:
-        while len(batch):
-            part = batch.slice(0, rows - count)
-            batch, count = batch.slice(len(part)), count + len(part)
-            held.append(part)
-            if count == rows:
-                yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-                held, count = [], 0
-    if count:
-        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        for table in whole_groups(batches, "part", 1):
+            asks, units = table.column("asks").to_numpy(), _units(table.column("code").combine_chunks(), dimensions)
+            ids, parts = table.column("id").to_numpy(), table.column("part").to_numpy()
+            for rows in np.split(np.arange(len(parts)), np.flatnonzero(np.diff(parts)) + 1):
+                who, held = rows[asks[rows]], rows[~asks[rows]]
+                near, count = units[who] @ units[held].T, min(size, len(held))
+                if near.size:
+                    best = np.argpartition(-near, count - 1, axis=1)[:, :count]
+                    who = np.repeat(who, count)
+                    codes = table.column("code").take(pa.array(who)).combine_chunks()
+                    yield _pool(ids[who], codes, ids[held[best.ravel()]], np.take_along_axis(near, best, 1).ravel())
+
+    return dealt.select("id", "code", "asks", "part").repartition("part").sortWithinPartitions("part").mapInArrow(run, POOL)
 
 
 def _pool(ids: np.ndarray, codes: pa.Array, nodes: np.ndarray, near: np.ndarray) -> pa.RecordBatch:
-    state, least = np.full(len(ids), OPEN, np.int8), np.zeros(len(ids), np.float32)
-    return pa.RecordBatch.from_arrays([pa.array(ids), codes, *map(pa.array, (nodes, near.astype(np.float32), state, least))], NAMES)
+    read, least = np.zeros(len(ids), bool), np.zeros(len(ids), np.float32)
+    return pa.RecordBatch.from_arrays([pa.array(ids), codes, *map(pa.array, (nodes, near.astype(np.float32), read, least))], NAMES)
 
 
-def _nearest(pools: DataFrame, size: int, stride: int) -> DataFrame:
-    """The `size` nearest nodes of each id, the first `stride` of those whose lists are unread marked as next."""
+def _nearest(pools: DataFrame, size: int) -> DataFrame:
+    """The `size` nearest nodes of each id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "id", ROWS_AT_ONCE):
-            ids, nodes, near, state = (table.column(c).to_numpy() for c in ("id", "node", "near", "state"))
-            order = np.lexsort((state, nodes, ids))
+            ids, nodes, near, read = (table.column(c).to_numpy() for c in ("id", "node", "near", "read"))
+            order = np.lexsort((~read, nodes, ids))
             order = order[np.append(True, np.diff(ids[order]) | np.diff(nodes[order]) != 0)]
             order = order[np.lexsort((nodes[order], -near[order], ids[order]))]
             starts = np.flatnonzero(np.append(True, np.diff(ids[order]) != 0))
@@ -130,19 +120,17 @@ def _nearest(pools: DataFrame, size: int, stride: int) -> DataFrame:
             kept = np.arange(len(order)) - np.repeat(starts, sizes) < size
             order, sizes = order[kept], np.minimum(sizes, size)
             starts = np.cumsum(sizes) - sizes
-            unread = np.cumsum(state[order] != READ)
-            unread -= np.repeat(unread[starts] - (state[order[starts]] != READ), sizes)
-            state = np.where(state[order] == READ, READ, np.where(unread <= stride, NEXT, OPEN)).astype(np.int8)
             least = np.repeat(np.where(sizes == size, near[order[starts + sizes - 1]], -2), sizes).astype(np.float32)
             coded = np.flatnonzero(table.column("code").is_valid().to_numpy())  # one of each id at least
             codes = table.column("code").take(pa.array(coded[np.searchsorted(ids[coded], ids[order])])).combine_chunks()
-            yield pa.RecordBatch.from_arrays([*map(pa.array, (ids[order],)), codes, *map(pa.array, (nodes[order], near[order], state, least))], NAMES)
+            columns = [pa.array(x) for x in (nodes[order], near[order], read[order], least)]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[order]), codes, *columns], NAMES)
 
     return pools.repartition("id").sortWithinPartitions("id").mapInArrow(run, POOL)
 
 
 def _follow(pools: DataFrame, lists: DataFrame, dimensions: int) -> DataFrame:
-    """The pools with all members of the next lists that are nearer than a full pool's last."""
+    """The pools with all members of the lists not yet read that are nearer than a full pool's last."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -155,9 +143,8 @@ def _follow(pools: DataFrame, lists: DataFrame, dimensions: int) -> DataFrame:
                 nodes = batch.column("members").flatten().to_numpy()[nearer]
                 yield _pool(batch.column("id").to_numpy()[owner[nearer]], pa.nulls(len(nodes), pa.binary()), nodes, near[nearer])
 
-    read = F.when(F.col("state") == NEXT, READ).otherwise(F.col("state")).cast("tinyint")
-    following = pools.where(F.col("state") == NEXT).join(lists, "node").select("id", "code", "least", "members", "codes")
-    return pools.withColumn("state", read).unionByName(following.mapInArrow(run, POOL))
+    following = pools.where("not read").join(lists, "node").select("id", "code", "least", "members", "codes")
+    return pools.withColumn("read", F.lit(True)).unionByName(following.mapInArrow(run, POOL))
 
 
 def _lists(pools: DataFrame, points: DataFrame) -> DataFrame:
@@ -165,9 +152,9 @@ def _lists(pools: DataFrame, points: DataFrame) -> DataFrame:
     links = pools.where("id <> node").select("id", "node", "near")
     order = Window.partitionBy("node").orderBy(F.desc("near"), "id")
     named = links.withColumn("n", F.row_number().over(order)).where(F.col("n") <= DEGREE)
-    links = links.select("id", F.col("node").alias("member")).union(named.select("node", "id")).distinct()
+    links = links.select("id", F.col("node").alias("member")).union(named.select("node", "id"))
     coded = links.join(points.select(F.col("id").alias("member"), "code"), "member")
-    lists = coded.groupBy(F.col("id").alias("node")).agg(F.collect_list(F.struct("member", "code")).alias("list"))
+    lists = coded.groupBy(F.col("id").alias("node")).agg(F.array_distinct(F.collect_list(F.struct("member", "code"))).alias("list"))
     return lists.select("node", F.col("list.member").alias("members"), F.col("list.code").alias("codes"))
 
 
@@ -177,20 +164,20 @@ def build_index(rows: DataFrame, id: str = "id", vector: str = "vector", copies:
     Equal vectors are one point, of which a search can tell the `copies` smallest ids. Null ids, and
     vectors that are null, zero or hold a null or non-finite number, take no part.
     """
-    ensure_checkpoint_dir(rows.sparkSession)
     lengths = usable(rows, id, vector).groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
     dimensions = lengths.n if lengths else 1
     order = Window.partitionBy("vector").orderBy("id")
     ids = usable(rows, id, vector, dimensions).withColumn("n", F.row_number().over(order)).where(F.col("n") <= copies)
-    ids = ids.select(F.xxhash64("vector").alias("node"), "id", "vector", "n").checkpoint()
-    points = _coded(ids.where("n = 1").select(F.col("node").alias("id"), "vector"), dimensions).checkpoint()
-    pools = _nearest(_first_pools(points, points, dimensions, DEGREE + 1), DEGREE + 1, DEGREE + 1).checkpoint()
+    ids = ids.select(F.xxhash64("vector").alias("node"), "id", "vector", "n")
+    ids = saved(ids, "vectors")
+    points = saved(_coded(ids.where("n = 1").select(F.col("node").alias("id"), "vector"), dimensions), "points")
+    pools = saved(_nearest(_first_pools(points, points, dimensions, DEGREE + 1), DEGREE + 1), "neighbours")
     links = pools.count()
     while True:
         lists = _lists(pools, points)
-        pools = _nearest(_follow(pools, lists, dimensions), DEGREE + 1, DEGREE + 1).checkpoint()
-        if pools.where(F.col("state") == NEXT).count() <= SETTLED * links:
-            return NeighbourIndex(points, _lists(pools, points).checkpoint(), ids.drop("n"), dimensions)
+        pools = saved(_nearest(_follow(pools, lists, dimensions), DEGREE + 1), "neighbours")
+        if pools.where("not read").count() <= SETTLED * links:
+            return NeighbourIndex(points, saved(_lists(pools, points), "lists"), ids.drop("n"), dimensions)
 
 
 def search_index(index: NeighbourIndex, queries: DataFrame, k: int, id: str = "id", vector: str = "vector") -> DataFrame:
@@ -200,11 +187,11 @@ def search_index(index: NeighbourIndex, queries: DataFrame, k: int, id: str = "i
     as one, at the best score of any of them.
     """
     asking = usable(queries, id, vector, index.dimensions).withColumnRenamed("id", "query_id")
-    asking = asking.select("query_id", F.xxhash64("query_id", "vector").alias("id"), "vector").checkpoint()
+    asking = asking.select("query_id", F.xxhash64("query_id", "vector").alias("id"), "vector")
     pools = _first_pools(_coded(asking, index.dimensions), index.points, index.dimensions, DEGREE)
-    pools = _nearest(pools, BREADTH, STRIDE).checkpoint()
-    while pools.where(F.col("state") == NEXT).limit(1).count():
-        pools = _nearest(_follow(pools, index.lists, index.dimensions), BREADTH, STRIDE).checkpoint()
+    pools = saved(_nearest(pools, BREADTH), "found")
+    while not pools.where("not read").isEmpty():
+        pools = saved(_nearest(_follow(pools, index.lists, index.dimensions), BREADTH), "found")
     order = Window.partitionBy("id").orderBy(F.desc("near"), "node")
     few = pools.select("id", "node", "near").withColumn("n", F.row_number().over(order)).where(F.col("n") <= max(RESCORED, 2 * k))
     pairs = few.join(asking.withColumnRenamed("vector", "own"), "id").drop("id").join(index.ids, "node").where("id <> query_id")

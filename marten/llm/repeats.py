@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marten.llm.blocks import row_blocks
-from marten.plans.storage import new_run_dir
+from marten.plans.storage import saved
 
 #: Window starts hashed at once.
 SLICE = 1 << 19
@@ -157,9 +157,7 @@ def repeated_segments(docs: DataFrame, passages: Passages) -> DataFrame:
 
     segments = rows.mapInArrow(run, f"doc_id {rows.schema[0].dataType.simpleString()}, {SEGMENT}")
     again = segments.groupBy("anchor").count().where("count > 1").select("anchor")
-    path = new_run_dir(docs.sparkSession, "segments")
-    segments.join(again, "anchor", "left_semi").write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return saved(segments.join(again, "anchor", "left_semi"), "segments")
 
 
 def variants(segments: DataFrame) -> DataFrame:

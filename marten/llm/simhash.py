@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from marten.llm.blocks import row_blocks, whole_groups
 from marten.llm.components import connected_components
-from marten.plans.storage import new_run_dir
+from marten.plans.storage import saved
 
 SEED = 42
 BITS = 64
@@ -157,9 +157,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, radius: i
     Documents link if their fingerprints differ in at most `radius` bits; texts without words share
     fingerprint 0. Rows that repeat a doc_id each come back; a group of null ids only has a null id.
     """
-    spark = docs.sparkSession
-    fingerprints(docs, words=words).write.parquet(path := new_run_dir(spark, "fingerprints"))
-    own = spark.read.parquet(path)
+    own = saved(fingerprints(docs, words=words), "fingerprints")
     classes = own.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     groups = connected_components(near_links(classes.select("fingerprint"), radius))
     named = classes.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
