@@ -156,7 +156,8 @@ def repeated_segments(docs: DataFrame, passages: Passages) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "windows", "anchor", "content"])
 
     segments = rows.mapInArrow(run, f"doc_id {rows.schema[0].dataType.simpleString()}, {SEGMENT}")
-    again = segments.groupBy("anchor").count().where("count > 1").select("anchor")
+    # written first, so that the join below reads two plain tables and Spark can split an anchor that is everywhere
+    again = saved(segments.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
     return saved(segments.join(again, "anchor", "left_semi"), "segments")
 
 
