@@ -2,38 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-BLOCK_CHARS = 2_000_000
+BLOCK_BYTES = 500_000
 
 
-def row_blocks(batches: Iterator[pa.RecordBatch], text: str, limit: int = BLOCK_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Slices of the batches with about `limit` characters of text each; a longer text is a slice of its own.
+def row_blocks(batches: Iterable[pa.RecordBatch], text: str, limit: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Slices of the batches with at most `limit` bytes of text each; a longer text is a slice of its own.
 
     Null texts come out as empty ones.
     """
     for batch in batches:
-        texts = [t or "" for t in batch.column(text).to_pylist()]
-        start = size = 0
-        for i, t in enumerate(texts):
-            if i > start and size + len(t) > limit:
-                yield batch.slice(start, i - start), texts[start:i]
-                start, size = i, 0
-            size += len(t)
-        if texts[start:]:
-            yield batch.slice(start), texts[start:]
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy())
+        start = 0
+        while start < len(batch):
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
+            part = batch.slice(start, end - start)
+            yield part, [t or "" for t in part.column(text).to_pylist()]
+            start = end
+
+
+def in_blocks(kind: pa.DataType, work: Callable[[list], Sequence]) -> Callable[[Column], Column]:
+    """A column function of texts or bytes that hands `work` bounded blocks of values, nulls as empty ones."""
+
+    @F.arrow_udf({pa.string(): "string", pa.binary(): "binary", pa.float64(): "double"}[kind])
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            blocks = row_blocks([pa.RecordBatch.from_arrays([column], ["value"])], "value")
+            yield pa.concat_arrays([pa.array([], kind), *(pa.array(work(values), kind) for _, values in blocks)])
+
+    return run.asNondeterministic()  # so that it runs once for all its readers
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
     """Tables of about `rows` rows that hold whole groups; the batches come sorted by the integer `key`."""
     held: list[pa.RecordBatch] = []
-    for batch in batches:
+    for batch in (b.slice(i, rows) for b in batches for i in range(0, len(b), rows)):
         keys = batch.column(key).to_numpy(zero_copy_only=False)
-        if not len(keys):
-            continue
         if sum(map(len, held)) + len(batch) >= rows:
             last = int(np.flatnonzero(keys != keys[-1])[-1]) + 1 if keys[0] != keys[-1] else 0
             if last or held and held[-1].column(key)[-1].as_py() != keys[0]:

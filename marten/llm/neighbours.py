@@ -86,7 +86,7 @@ def _first_pools(asking: DataFrame, points: DataFrame, dimensions: int, size: in
     dealt = dealt.join(pieces, ["way", "side"]).withColumn("part", F.xxhash64("way", "side", piece))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "part", 1):
+        for table in whole_groups(batches, "part", BLOCK):
             asks, units = table.column("asks").to_numpy(), _units(table.column("code").combine_chunks(), dimensions)
             ids, parts = table.column("id").to_numpy(), table.column("part").to_numpy()
             for rows in np.split(np.arange(len(parts)), np.flatnonzero(np.diff(parts)) + 1):

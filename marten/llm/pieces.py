@@ -11,14 +11,16 @@ import codecs
 import heapq
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marten.llm.blocks import in_blocks
+
 SPACE = "▁"
 #: Symbols of characters without a piece are the code point plus this.
 UNKNOWN = 1 << 20
@@ -26,8 +28,7 @@ NO_RANK = 1 << 30
 WORD = re.compile(r" *[^ ]+| +")
 #: Words with more characters are merged one by one with a heap, in n log n steps.
 LONG_WORD = 256
-CACHED_WORDS = 400_000
-ROWS_AT_ONCE = 500
+CACHED_WORDS = 100_000
 
 codecs.register_error("each_byte", lambda e: ("�", e.start + 1))
 
@@ -176,24 +177,17 @@ def encode_texts(docs: DataFrame, model_path: str, text: str = "text", ids: str
     A null text counts as empty and gives the begin and end ids alone. Other columns stay; a column
     named like `ids` is replaced. Rows are independent, so repeated ones get equal results.
     """
-    return _with_column(docs, text, ids, "binary", model_path, lambda c, rows: c.encode([t or "" for t in rows]))
+    return _with_column(docs, text, ids, pa.binary(), model_path, PieceCoder.encode)
 
 
 def decode_ids(encoded: DataFrame, model_path: str, ids: str = "token_ids", text: str = "text") -> DataFrame:
     """The rows with the decoded text of each id sequence; null ids give an empty text."""
-    return _with_column(encoded, ids, text, "string", model_path, lambda c, rows: [c.decode(x or b"") for x in rows])
+    return _with_column(encoded, ids, text, pa.string(), model_path, lambda c, rows: [c.decode(x or b"") for x in rows])
 
 
-def _with_column(df: DataFrame, source: str, target: str, kind: str, model_path: str, work) -> DataFrame:
+def _with_column(df: DataFrame, source: str, target: str, kind: pa.DataType, model_path: str, work: Callable[[PieceCoder, list], list]) -> DataFrame:
     model = open(model_path, "rb").read()
-
-    @F.pandas_udf(kind)
-    def run(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for column in columns:
-            blocks = (column[i : i + ROWS_AT_ONCE].tolist() for i in range(0, len(column), ROWS_AT_ONCE))
-            yield pd.Series([x for rows in blocks for x in work(coder(model), rows)], dtype=object)
-
-    return df.withColumn(target, run.asNondeterministic()(F.col(source)))  # so that it runs once for all its readers
+    return df.withColumn(target, in_blocks(kind, lambda rows: work(coder(model), rows))(F.col(source)))
 
 
 def encode_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

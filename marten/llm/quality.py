@@ -7,7 +7,6 @@ output scores the weighted passage representation.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marten.llm.blocks import row_blocks
+from marten.llm.blocks import in_blocks
 
 PASSAGE_BYTES = 600
 FEATURES = 1024
@@ -123,16 +122,9 @@ def score_quality(docs: DataFrame, model: AttentionModel, *keep: str | Column, t
 
     A null text counts as empty; an empty one is a single passage without features.
     """
-    rows = docs.select(*keep, F.col(text).alias("__text"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("__text").schema) + f", `{score}` double"
-    shared = rows.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in row_blocks(batches, "__text"):
-            columns = [batch.column(i) for i in range(batch.num_columns - 1)] + [pa.array(shared.value.score(texts))]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], score])
-
-    return rows.mapInArrow(run, schema)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    scores = in_blocks(pa.float64(), lambda texts: shared.value.score(texts))
+    return docs.select(*keep, scores(F.col(text)).alias(score))
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -21,7 +21,7 @@ from marten.llm.blocks import row_blocks
 from marten.plans.storage import saved
 
 #: Window starts hashed at once.
-SLICE = 1 << 19
+SLICE = 1 << 17
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)

@@ -27,7 +27,7 @@ MAX_DISTANCE = 3
 #: Fingerprints in one tree; a shard with more is dealt to every pair of its parts.
 TREE_SIZE = 20_000
 ROWS_AT_ONCE = 50_000
-PAIRS_AT_ONCE = 2_000_000
+PAIRS_AT_ONCE = 500_000
 
 
 def fingerprint_texts(texts: list[str], words: int = SHINGLE_WORDS) -> np.ndarray:

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +21,8 @@ from marten.llm.repeats import Passages, byte_values, cut, marks, repeated_segme
 
 STRING = Passages(byte_values, length=400, anchor=64)
 #: Different stretches with one anchor that a task sorts together; where there are more, their strings are counted by hash.
-SORTED_TOGETHER = 4_000
-STRETCHES_AT_ONCE = 4_000
+SORTED_TOGETHER = 2_000
+STRETCHES_AT_ONCE = 1_000
 #: Ends a stretch; no UTF-8 text holds this byte.
 STOP = 0xFF
 WORD = 8
@@ -172,10 +171,14 @@ def cut_repeated_strings(docs: DataFrame, string: Passages = STRING) -> DataFram
     A character that a cut halves goes whole; a text of which nothing stays becomes empty.
     """
 
-    @F.pandas_udf("string")
-    def left(texts: pd.Series, found: pd.Series) -> pd.Series:
-        rows = zip(texts, found, strict=True)
-        return pd.Series([t if m is None else join(slices(string, t.encode(), m)[0]) for t, m in rows], dtype=object)
+    @F.arrow_udf("string")
+    def left(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for column in columns:
+            out = []
+            for part, texts in row_blocks([pa.RecordBatch.from_arrays(list(column), ["text", "marks"])], "text"):
+                found = part.column("marks").to_pylist()
+                out += [join(slices(string, t.encode(), m)[0]) if m else given for t, m, given in zip(texts, found, part.column("text").to_pylist(), strict=True)]
+            yield pa.array(out, pa.string())
 
     def join(parts: list[bytes]) -> str:
         return "".join(p.decode("utf-8", "ignore") for p in parts)
