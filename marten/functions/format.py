@@ -9,8 +9,3 @@ from pyspark.sql import functions as F
 def thousands(c: Column) -> Column:
     """Whole number as text with comma thousands separators ('1,234,567'); null stays null."""
     return F.format_number(c.cast("bigint"), 0)
-
-
-def megabytes(bytes_col: Column) -> Column:
-    """Bytes as mebibytes, two decimals and thousands separators ('1,024.50')."""
-    return F.format_number(bytes_col / F.lit(1048576.0), 2)

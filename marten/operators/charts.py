@@ -67,18 +67,21 @@ def null_tokens(raw: DataFrame) -> DataFrame:
     return with_null_words(raw).select("line_no", "title", "artist", "region", "date", "chart")
 
 
-def is_kept_chart(chart) -> F.Column:
-    """Chart text contains the kept kind, case-sensitively; null never matches."""
-    return F.coalesce(chart.contains(KEPT_CHART), F.lit(False))
+def kept_lines(raw: DataFrame) -> DataFrame:
+    """Lines whose chart text contains the kept kind, case-sensitively; null never matches.
+
+    No null word contains it, so the raw column decides and the filter reaches the scan.
+    """
+    return raw.where(F.col("chart").contains(KEPT_CHART))
 
 
 def filter_chart_kind(raw: DataFrame) -> DataFrame:
-    return with_null_words(raw).where(is_kept_chart(F.col("chart"))).select("line_no", "chart")
+    return with_null_words(kept_lines(raw)).select("line_no", "chart")
 
 
 def clean_charts(raw: DataFrame) -> DataFrame:
     """Null words -> kept charts only -> renamed columns -> stripped names, dates, streams."""
-    df = with_null_words(raw).where(is_kept_chart(F.col("chart")))
+    df = with_null_words(kept_lines(raw))
     df = df.toDF(*[normalize_header(c) for c in df.columns])
     return df.select(
         "line_no",
@@ -106,7 +109,7 @@ def rejects(raw: DataFrame) -> DataFrame:
 
     One narrow pass over the export: the same rules as the cleaning, no join.
     """
-    df = with_null_words(raw).where(is_kept_chart(F.col("chart")))
+    df = with_null_words(kept_lines(raw))
     return df.where(parse_iso_date(F.col("date")).isNull()).select(
         "line_no", "date", F.lit("invalid_date").alias("reason")
     )
@@ -126,16 +129,11 @@ def dim_regions(clean: DataFrame) -> DataFrame:
     )
 
 
-def with_artist_id(clean: DataFrame, artists: DataFrame, artist_rows: int | None = None) -> DataFrame:
-    return lookup(clean, artists, ["artist_name"], dim_rows=artist_rows)
-
-
-def dim_tracks(clean: DataFrame, artists: DataFrame, artist_rows: int | None = None) -> DataFrame:
+def dim_tracks(clean: DataFrame, artists: DataFrame) -> DataFrame:
     """Distinct (track_name, artist_id) pairs with the url of their first line, numbered by it."""
-    pairs = with_artist_id(clean.select("line_no", "track_name", "artist_name", "url"), artists, artist_rows)
-    first = pairs.groupBy("track_name", "artist_id").agg(F.min(F.struct("line_no", "url")).alias("first"))
-    first = first.select("track_name", "artist_id", F.col("first.line_no").alias("first_line"), F.col("first.url").alias("url"))
-    return dense_id(first, [F.col("first_line").asc()], "track_id").select("track_id", "track_name", "artist_id", "url")
+    first = clean.groupBy("track_name", "artist_name").agg(F.min(F.struct("line_no", "url")).alias("first"))
+    named = lookup(first, artists, ["artist_name"]).select("track_name", "artist_id", "first.*")
+    return dense_id(named, [F.col("line_no").asc()], "track_id").select("track_id", "track_name", "artist_id", "url")
 
 
 def build_fact(
@@ -143,21 +141,18 @@ def build_fact(
     artists: DataFrame,
     tracks: DataFrame,
     regions: DataFrame,
-    dim_rows: dict[str, int] | None = None,
 ) -> DataFrame:
     """Every cleaned line numbered in line order, with artist, track and region ids."""
-    dim_rows = dim_rows or {}
     lines = clean.select(
         "line_no", "artist_name", "track_name", "country_name", "chart_date", "chart_position", "streams"
     )
     numbered = dense_id(lines, [F.col("line_no").asc()], "entry_id")
-    with_artist = lookup(numbered, artists, ["artist_name"], dim_rows=dim_rows.get("artists"))
-    with_region = lookup(with_artist, regions, ["country_name"], dim_rows=dim_rows.get("regions"))
+    with_artist = lookup(numbered, artists, ["artist_name"])
+    with_region = lookup(with_artist, regions, ["country_name"])
     with_track = lookup(
         with_region,
         tracks.select("track_id", "track_name", "artist_id"),
         ["track_name", "artist_id"],
-        dim_rows=dim_rows.get("tracks"),
     )
     return with_track.select(*FACT_COLUMNS)
 

@@ -7,18 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when its row count is known to be at most
-# this many rows; larger ones go through a shuffle join, where adaptive
-# execution can still pick a broadcast from runtime sizes or split skewed keys.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def maybe_broadcast(dim: DataFrame, rows: int | None) -> DataFrame:
-    """Broadcast hint only behind a checked row count."""
-    if rows is not None and rows <= BROADCAST_MAX_ROWS:
-        return F.broadcast(dim)
-    return dim
-
 
 def lookup(
     left: DataFrame,
@@ -26,12 +14,12 @@ def lookup(
     on: list[str],
     how: str = "left",
     null_safe: bool = True,
-    dim_rows: int | None = None,
 ) -> DataFrame:
     """Join ``dim`` onto ``left`` by the columns ``on`` and keep the left key columns.
 
     With ``null_safe`` a null key matches a null key (as a data-frame merge
-    does); Spark still plans it as an equi-join on the keys.
+    does); Spark still plans it as an equi-join on the keys, and broadcasts
+    the dimension if its measured bytes allow.
     """
     renamed = dim.select(
         *[F.col(k).alias(f"_dim_{k}") for k in on], *[F.col(c) for c in dim.columns if c not in on]
@@ -39,5 +27,5 @@ def lookup(
     conds = [
         (left[k].eqNullSafe(renamed[f"_dim_{k}"]) if null_safe else left[k] == renamed[f"_dim_{k}"]) for k in on
     ]
-    joined = left.join(maybe_broadcast(renamed, dim_rows), reduce(lambda a, b: a & b, conds), how)
+    joined = left.join(renamed, reduce(lambda a, b: a & b, conds), how)
     return joined.drop(*[f"_dim_{k}" for k in on])

@@ -80,13 +80,15 @@ def md5_sample(df: DataFrame, id_col: str) -> DataFrame:
 
 
 def spot_check(source: DataFrame, target: DataFrame, id_col: str, keys: list[str], value: str) -> DataFrame:
-    """entry found by its keys in the target, and with equal value; passed = found."""
-    sample = md5_sample(source, id_col).select(id_col, *keys, value)
-    tgt = target.select(*[F.col(k).alias(f"_t_{k}") for k in keys], F.col(value).alias("_t_value"))
-    cond = reduce(lambda a, b: a & b, [sample[k] == tgt[f"_t_{k}"] for k in keys])
-    joined = sample.join(tgt, cond, "left")
-    out = joined.groupBy(id_col).agg(
-        F.max(F.col("_t_value").isNotNull() | F.col(f"_t_{keys[0]}").isNotNull()).alias("found"),
-        F.max(F.coalesce(F.col("_t_value") == F.col(value), F.lit(False))).alias("streams_match"),
+    """The sampled entry: found by its keys in the target, and with equal value; passed = found.
+
+    The sample is one row, so it is broadcast and the target is never shuffled.
+    """
+    sample = md5_sample(source, id_col).select(id_col, *keys, F.col(value).alias("_wanted"))
+    hits = target.select(*keys, value).join(F.broadcast(sample), keys)
+    same = F.coalesce(F.col(value) == F.col("_wanted"), F.lit(False))
+    hits = hits.groupBy(id_col).agg(F.max(same).alias("same"))
+    found, same = F.col("same").isNotNull(), F.coalesce("same", F.lit(False))
+    return sample.select(id_col).join(hits, id_col, "left").select(
+        id_col, found.alias("found"), same.alias("streams_match"), found.alias("passed")
     )
-    return out.select(id_col, "found", "streams_match", F.col("found").alias("passed"))

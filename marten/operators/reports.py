@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marten.functions.format import thousands
-from marten.operators.joins import maybe_broadcast
 
 # Buckets each year's groups are spread over before the final per-year top-k.
 TOPK_BUCKETS = 64
@@ -30,30 +29,32 @@ def on_date(fact: DataFrame, day: dt.date) -> DataFrame:
     return fact.where((F.col("chart_year") == F.lit(day.year)) & (F.col("chart_date") == F.lit(day)))
 
 
-def _named_streams(fact: DataFrame, tracks: DataFrame, artists: DataFrame, track_rows=None, artist_rows=None):
-    """Fact rows with their track name and the track's artist name (inner joins)."""
+def _named_totals(fact: DataFrame, tracks: DataFrame, artists: DataFrame, *keys: str) -> DataFrame:
+    """Streams summed by the keys, track name and the track's artist name, as `total`.
+
+    Summed by track first, so that the joins take a row per track and not per chart entry.
+    """
+    per_track = fact.groupBy(*keys, "track_id").agg(F.sum("streams").alias("total"))
     t = tracks.select("track_id", "track_name", F.col("artist_id").alias("_track_artist"))
     a = artists.select(F.col("artist_id").alias("_track_artist"), "artist_name")
-    joined = fact.join(maybe_broadcast(t, track_rows), "track_id").join(maybe_broadcast(a, artist_rows), "_track_artist")
-    return joined
+    named = per_track.join(t, "track_id").join(a, "_track_artist")
+    return named.groupBy(*keys, "track_name", "artist_name").agg(F.sum("total").alias("total"))
 
 
 def _ties():
     return [F.col("track_name").asc_nulls_last(), F.col("artist_name").asc_nulls_last()]
 
 
-def top_tracks_year(fact, tracks, artists, year: int, k: int = 10, track_rows=None, artist_rows=None) -> DataFrame:
+def top_tracks_year(fact, tracks, artists, year: int, k: int = 10) -> DataFrame:
     """The k (track_name, artist_name) groups with the most streams in ``year``."""
-    named = _named_streams(in_year(fact, year), tracks, artists, track_rows, artist_rows)
-    totals = named.groupBy("track_name", "artist_name").agg(F.sum("streams").alias("total"))
+    totals = _named_totals(in_year(fact, year), tracks, artists)
     top = totals.orderBy(F.col("total").desc_nulls_first(), *_ties()).limit(k)
     return top.select("track_name", "artist_name", thousands(F.col("total")).alias("total_streams"))
 
 
-def top_tracks_every_year(fact, tracks, artists, k: int = 10, track_rows=None, artist_rows=None) -> DataFrame:
+def top_tracks_every_year(fact, tracks, artists, k: int = 10) -> DataFrame:
     """Per loaded year, the k groups of ``top_tracks_year`` with their rank."""
-    named = _named_streams(fact, tracks, artists, track_rows, artist_rows)
-    totals = named.groupBy("chart_year", "track_name", "artist_name").agg(F.sum("streams").alias("total_streams"))
+    totals = _named_totals(fact, tracks, artists, "chart_year").withColumnRenamed("total", "total_streams")
     order = [F.col("total_streams").desc_nulls_first(), *_ties()]
     bucket = F.abs(F.xxhash64("track_name", "artist_name")) % F.lit(TOPK_BUCKETS)
     pre = (

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marten.functions.money import exact_sum, is_number
-from marten.operators.joins import maybe_broadcast
 
 # Payment codes of the trip record and their labels.
 PAYMENT_LABELS = {
@@ -299,7 +298,7 @@ def location_orphans(raw: DataFrame, zones: DataFrame) -> DataFrame:
     )
     per_id = ids.groupBy("role", "location_id").agg(F.count(F.lit(1)).alias("trips"))
     known = zones.select(F.col("LocationID").alias("known_id")).distinct()
-    orphans = per_id.join(F.broadcast(known), per_id["location_id"] == known["known_id"], "left_anti")
+    orphans = per_id.join(known, per_id["location_id"] == known["known_id"], "left_anti")
     per_role = orphans.groupBy("role").agg(
         F.sum("trips").alias("orphan_trips"), F.count("location_id").alias("distinct_orphans")
     )
@@ -312,7 +311,7 @@ def location_orphans(raw: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def daily_zone_revenue(master: DataFrame, zones: DataFrame, zone_rows: int | None = None) -> DataFrame:
+def daily_zone_revenue(master: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and exact revenue per pickup day and pickup zone, with the zone's borough and name.
 
     The trips are reduced to one row per (day, zone) before the zone names
@@ -327,7 +326,7 @@ def daily_zone_revenue(master: DataFrame, zones: DataFrame, zone_rows: int | Non
         F.col("LocationID").alias("pickup_locid"), F.col("Borough").alias("borough"), F.col("Zone").alias("zone")
     )
     return (
-        per.join(maybe_broadcast(names, zone_rows), "pickup_locid", "left")
+        per.join(names, "pickup_locid", "left")
         .select("pickup_day", "pickup_locid", "borough", "zone", "trips", "revenue")
         .orderBy(F.col("pickup_day").asc_nulls_last(), F.col("pickup_locid").asc_nulls_last())
     )

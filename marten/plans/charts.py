@@ -12,7 +12,7 @@ Stages and what they leave under a store root:
         artists, tracks, region        typed dimension tables
         chart_entries_clean            deduplicated fact file (all dates)
         chart_entries                  dated fact, partitioned by chart_year
-        rejects                        undated entries (quarantine)
+        rejects                        lines without a valid date (quarantine)
     loaded/_commits/<v>                commit marker of a complete load
     validation/                        check results
     reports/<report_name>/             CSV reports
@@ -41,9 +41,9 @@ from marten.operators import dedupe as dd
 from marten.operators import quality as dq
 from marten.operators import reports as rp
 from marten.operators.profile import column_profile, head, profile_text_lines
-from marten.plans.storage import VersionedTables, new_run_dir
+from marten.plans.storage import VersionedTables, new_run_dir, saved
 from marten.sources.charts import RAW_CHART_SCHEMA, read_raw_charts
-from marten.sources.files import landing_manifest, schema_report
+from marten.sources.files import file_schemas, landing_manifest, schema_report
 
 CHARTS_TABLE = "chart_rows.parquet"
 
@@ -92,7 +92,6 @@ LOADED_SCHEMAS = {
     **DIMENSIONS,
     "chart_entries": T.StructType(ENTRY_FIELDS + [T.StructField("chart_year", T.IntegerType())]),
     "chart_entries_clean": T.StructType(ENTRY_FIELDS),
-    "rejects": T.StructType(ENTRY_FIELDS + [T.StructField("reason", T.StringType())]),
 }
 LOADED_TABLES = ["artists", "tracks", "region", "chart_entries"]
 
@@ -131,6 +130,10 @@ class ChartStore:
     def clean(self) -> str:
         return f"{self.root}/staged/clean"
 
+    @property
+    def rejected(self) -> str:
+        return f"{self.root}/staged/rejects"
+
     def dim_csv(self, name: str) -> str:
         return f"{self.root}/normalized/{name}.csv"
 
@@ -181,27 +184,21 @@ def run_normalize(spark: SparkSession, raw: DataFrame, store: ChartStore) -> Dat
     """Clean the export, build the three dimensions and the fact, write them all.
 
     Returns the fact with names as written.  Earlier outputs are overwritten.
-    The dimension row counts decide whether a dimension is broadcast into the
-    fact lookups; a dimension above the limit is joined by shuffle instead.
     """
+    ops.rejects(raw).write.mode("overwrite").parquet(store.rejected)
     ops.clean_charts(raw).write.mode("overwrite").parquet(store.clean)
     clean = spark.read.parquet(store.clean)
 
     write_csv(ops.dim_artists(clean), store.dim_csv("artists"))
     artists = read_csv(spark, store.dim_csv("artists"), ARTISTS_SCHEMA)
-    n_artists = artists.count()
 
     write_csv(ops.dim_regions(clean), store.dim_csv("region"))
     regions = read_csv(spark, store.dim_csv("region"), REGION_SCHEMA)
-    n_regions = regions.count()
 
-    write_csv(ops.dim_tracks(clean, artists, n_artists), store.dim_csv("tracks"))
+    write_csv(ops.dim_tracks(clean, artists), store.dim_csv("tracks"))
     tracks = read_csv(spark, store.dim_csv("tracks"), TRACKS_SCHEMA)
-    n_tracks = tracks.count()
 
-    fact = ops.build_fact(
-        clean, artists, tracks, regions, {"artists": n_artists, "regions": n_regions, "tracks": n_tracks}
-    )
+    fact = ops.build_fact(clean, artists, tracks, regions)
     fact.write.mode("overwrite").parquet(store.fact_full)
     full = spark.read.parquet(store.fact_full)
     ops.normalized_fact(full).write.mode("overwrite").parquet(store.fact_normalized)
@@ -244,7 +241,8 @@ def run_load(spark: SparkSession, store: ChartStore, fail_after: str | None = No
     Dimensions come from their CSV files as typed tables.  The fact is
     deduplicated on the entry key (most streams, then smallest entry_id),
     written whole as the deduplicated fact file, and its dated rows are
-    stored partitioned by year; undated rows go to the quarantine table.
+    stored partitioned by year.  The quarantine table holds the rejected lines
+    with their date as it was written.
     Returns the committed version.  ``fail_after`` names a table after which
     the run stops with an error, as a crash would (used to prove reruns).
     """
@@ -259,9 +257,7 @@ def run_load(spark: SparkSession, store: ChartStore, fail_after: str | None = No
         loaded.path(version, "chart_entries_clean")
     )
     deduped = spark.read.parquet(loaded.path(version, "chart_entries_clean"))
-    deduped.where(F.col("chart_date").isNull()).select(
-        *dd.ENTRY_COLUMNS, F.lit("invalid_date").alias("reason")
-    ).write.mode("errorifexists").parquet(loaded.path(version, "rejects"))
+    spark.read.parquet(store.rejected).write.mode("errorifexists").parquet(loaded.path(version, "rejects"))
     dated = deduped.where(F.col("chart_date").isNotNull()).select(
         "entry_id", "artist_id", "track_id", "region_id", "chart_date", "chart_position", "streams",
         F.year("chart_date").alias("chart_year"),
@@ -554,19 +550,22 @@ def run_reports(
     Each report is at most a few hundred rows after its ordered limit, so it
     is written as one file in report order.
     """
-    names = report_names(year, day, region_id)
     reports = [
         top_tracks_report(spark, store, year),
         top_artists_report(spark, store),
         snapshot_report(spark, store, day, region_id),
     ]
-    counts = []
-    for name, df in zip(names, reports):
-        df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(store.report(name))
-        counts.append((name, spark.read.options(**CSV_OPTIONS).csv(store.report(name)).count()))
+    names = report_names(year, day, region_id)
+    counts = [(name, write_report(df, store, name).count()) for name, df in zip(names, reports, strict=True)]
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
 
 
+def write_report(df: DataFrame, store: ChartStore, name: str) -> DataFrame:
+    """Write a report as one CSV file with header, in its order, and read it back."""
+    df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(store.report(name))
+    return df.sparkSession.read.schema(df.schema).options(**CSV_OPTIONS).csv(store.report(name))
+
+
 # Whole jobs -----------------------------------------------------------------
 
 
@@ -604,7 +603,7 @@ def scan_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def charts_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schema_report(spark, spark.read.parquet(charts_path(data_dir)).schema, RAW_CHART_SCHEMA, trim_names=True)
+    return schema_report(spark, file_schemas(spark, charts_path(data_dir)), RAW_CHART_SCHEMA, trim_names=True)
 
 
 def charts_landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -653,7 +652,8 @@ def charts_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def charts_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.rejects(scan_charts(spark, data_dir))
+    """Lines without a valid date, written to a quarantine table of their own."""
+    return saved(ops.rejects(scan_charts(spark, data_dir)), "charts-rejects")
 
 
 def charts_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -745,13 +745,34 @@ def _on_loaded(check):
 dq_row_counts_query = _on_loaded(dq_row_counts)
 dq_orphans_query = _on_loaded(dq_orphans)
 dq_nulls_query = _on_loaded(dq_nulls)
-dq_duplicates_query = _on_loaded(dq_duplicates)
 dq_spot_check_query = _on_loaded(dq_spot_check)
 dq_reconcile_query = _on_loaded(dq_reconcile)
 dq_constraints_query = _on_loaded(dq_constraints)
-top_tracks_year = _on_loaded(top_tracks_report)
-top_artists_by_tracks = _on_loaded(top_artists_report)
-chart_snapshot = _on_loaded(snapshot_report)
+
+
+def dq_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of duplicated entry keys; up to three of them are written beside the validation report."""
+    store = _loaded_store(spark, data_dir)
+    dq_duplicate_examples(spark, store).write.parquet(store.validation + "/duplicate_examples")
+    return dq_duplicates(spark, store)
+
+
+def top_tracks_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year's top tracks, also written as a CSV report."""
+    store = _loaded_store(spark, data_dir)
+    return write_report(top_tracks_report(spark, store), store, report_names()[0])
+
+
+def top_artists_by_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The artists with the most tracks, also written as a CSV report."""
+    store = _loaded_store(spark, data_dir)
+    return write_report(top_artists_report(spark, store), store, report_names()[1])
+
+
+def chart_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart of one day and region, also written as a CSV report."""
+    store = _loaded_store(spark, data_dir)
+    return write_report(snapshot_report(spark, store), store, report_names()[2])
 
 
 def dq_sample_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -240,51 +240,6 @@ c AS (
 )
 SELECT constraint_name, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM c"""
 
-_NAMED_STREAMS = """loaded l JOIN tracks t ON l.track_id = t.track_id JOIN artists a ON t.artist_id = a.artist_id"""
-
-TOP_TRACKS_2021_SQL = f"""{STAR_CTE},
-totals AS (
-  SELECT t.track_name, a.artist_name, SUM(l.streams) AS total
-  FROM {_NAMED_STREAMS} WHERE year(l.chart_date) = 2021 GROUP BY 1, 2
-)
-SELECT track_name, artist_name, format('{{:,}}', total) AS total_streams FROM totals
-ORDER BY total DESC NULLS FIRST, track_name ASC NULLS LAST, artist_name ASC NULLS LAST LIMIT 10"""
-
-TOP_TRACKS_PER_YEAR_SQL = f"""{STAR_CTE},
-totals AS (
-  SELECT l.chart_year, t.track_name, a.artist_name, CAST(SUM(l.streams) AS BIGINT) AS total_streams
-  FROM {_NAMED_STREAMS} GROUP BY 1, 2, 3
-)
-SELECT chart_year, CAST(row_number() OVER w AS INTEGER) AS rank, track_name, artist_name, total_streams
-FROM totals
-WINDOW w AS (PARTITION BY chart_year
-             ORDER BY total_streams DESC NULLS FIRST, track_name ASC NULLS LAST, artist_name ASC NULLS LAST)
-QUALIFY row_number() OVER w <= 10"""
-
-TOP_ARTISTS_BY_TRACKS_SQL = f"""{STAR_CTE}
-SELECT a.artist_name, COUNT(DISTINCT t.track_id) AS unique_song_count
-FROM tracks t JOIN artists a ON t.artist_id = a.artist_id
-GROUP BY a.artist_name ORDER BY unique_song_count DESC, a.artist_name ASC NULLS LAST LIMIT 50"""
-
-_SNAPSHOT_COLUMNS = """l.entry_id, l.chart_date, l.chart_position, t.track_id, a.artist_id, t.track_name,
-       a.artist_name, r.region_id, r.country_name"""
-
-_SNAPSHOT_JOINS = """loaded l LEFT JOIN tracks t ON l.track_id = t.track_id
-  LEFT JOIN artists a ON l.artist_id = a.artist_id LEFT JOIN region r ON l.region_id = r.region_id"""
-
-CHART_OF_DAY_REGION_SQL = f"""{STAR_CTE}
-SELECT {_SNAPSHOT_COLUMNS}, CASE WHEN l.streams IS NULL THEN NULL ELSE format('{{:,}}', l.streams) END AS streams
-FROM {_SNAPSHOT_JOINS}
-WHERE l.chart_date = DATE '2021-12-07' AND l.region_id = 66
-ORDER BY l.chart_position ASC NULLS LAST, l.entry_id LIMIT 200"""
-
-CHART_OF_DAY_ALL_REGIONS_SQL = f"""{STAR_CTE}
-SELECT l.region_id, r.country_name, l.chart_position, l.entry_id, t.track_id, t.track_name, a.artist_name,
-       l.streams
-FROM {_SNAPSHOT_JOINS}
-WHERE l.chart_date = DATE '2021-12-07'
-QUALIFY row_number() OVER (PARTITION BY l.region_id ORDER BY l.chart_position ASC NULLS LAST, l.entry_id) <= 200"""
-
 VALIDATION_SUMMARY_SQL = f"""WITH rc AS ({ROW_COUNT_CHECK_SQL}),
 o AS ({ORPHAN_CHECK_SQL}),
 n AS ({NULL_CHECK_SQL}),
@@ -301,12 +256,6 @@ SELECT "check", violations = 0 AS passed, CAST(violations AS BIGINT) AS violatio
 UNION ALL
 SELECT 'overall', COUNT(*) FILTER (WHERE violations <> 0) = 0, COUNT(*) FILTER (WHERE violations <> 0) FROM checks"""
 
-REPORT_ROW_COUNTS_SQL = f"""WITH a AS ({TOP_TRACKS_2021_SQL}), b AS ({TOP_ARTISTS_BY_TRACKS_SQL}),
-c AS ({CHART_OF_DAY_REGION_SQL})
-SELECT 'top_10_tracks_2021' AS report_name, COUNT(*) AS row_count FROM a
-UNION ALL SELECT 'top_50_artists_by_songs', COUNT(*) FROM b
-UNION ALL SELECT 'top_200_2021-12-07_region66', COUNT(*) FROM c"""
-
 STREAM_DEDUPED_LINES_SQL = f"""WITH {CLEAN_CTE}
 SELECT line_no, artist_name, track_name, country_name, chart_position, chart_date, streams FROM clean
 QUALIFY row_number() OVER (

@@ -69,12 +69,20 @@ class VersionedTables:
     def path(self, version: str, table: str) -> str:
         return f"{self.root}/versions/{version}/{table}"
 
-    def commit(self, version: str) -> None:
-        fs.create_marker(self.spark, f"{self.root}/_commits/{version}", version)
+    def commit(self, version: str, note: str = "") -> None:
+        fs.create_marker(self.spark, f"{self.root}/_commits/{version}", note)
+
+    def committed(self) -> list[str]:
+        """All committed versions, oldest first."""
+        return [n for n in fs.list_children(self.spark, f"{self.root}/_commits") if not n.startswith(".")]
+
+    def note(self, version: str) -> str:
+        """What was said at the commit of the version."""
+        return fs.read_text(self.spark, f"{self.root}/_commits/{version}")
 
     def current(self) -> str:
         """Newest committed version; raises when nothing was ever committed."""
-        committed = [n for n in fs.list_children(self.spark, f"{self.root}/_commits") if not n.startswith(".")]
+        committed = self.committed()
         if not committed:
             raise FileNotFoundError(f"no committed version under {self.root}")
         return max(committed)

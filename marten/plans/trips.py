@@ -3,7 +3,7 @@
 Each stage reads what the previous stage wrote, so a stage can be rerun on
 its own and a failure stops the later stages.  Layout under a store root:
 
-    cleaned/period=<yyyy_MM>/            cleaned trips, one folder per period
+    cleaned/                             cleaned trips: versions, partitioned by period
     master_trips_<yyyy_MM>/              master table of a period (created once)
     marts/<mart>/period=<yyyy_MM>/       the five subject marts
     daily_summary/period=<yyyy_MM>/      the combined daily rollup
@@ -15,13 +15,15 @@ write into a fresh run folder of the session's work area.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marten.operators import trips as ops
 from marten.operators.profile import column_profile
-from marten.plans.storage import new_run_dir
-from marten.sources.files import landing_manifest, schema_report
+from marten.plans.storage import VersionedTables, new_run_dir
+from marten.sources.files import file_schemas, landing_manifest, schema_report
 from marten.sources.trips import RAW_TRIP_SCHEMA, read_raw_trips, read_zones
 
 TRIPS_TABLE = "taxi_trips.parquet"
@@ -59,56 +61,52 @@ class TripStore:
         return f"{self.root}/daily_summary/period={period}"
 
 
-class RunStopped(RuntimeError):
-    """Raised when a cleaning run is stopped part-way on purpose."""
-
-
-def write_cleaned(
-    raw: DataFrame, store: TripStore, periods: list[str] | None = None, stop_after_rows: int | None = None
-) -> None:
-    """Clean ``raw`` and store it partitioned by period.
+def write_cleaned(raw: DataFrame, store: TripStore, periods: list[str] | None = None) -> None:
+    """Clean ``raw`` and replace every period that it has rows of, all at once.
 
-    Dynamic partition overwrite replaces exactly the periods present in this
-    run's output at job commit; other periods stay untouched, and a run that
-    stops part-way leaves only its hidden staging folder, which readers skip.
-    No shuffle: every task writes the periods it holds.
+    The rows go to a new version, partitioned by period, and one marker file
+    commits it together with the names of its periods.  So a run that stops,
+    even while it commits, leaves the stored periods as they were, and a
+    period of which cleaning drops every row ends up empty.
     """
+    given = raw.select(ops.period_of(F.col("source_file")).alias("period")).distinct()
     cleaned = ops.clean_trips(raw)
     if periods:
-        cleaned = cleaned.where(F.col("period").isin(list(periods)))
-    if stop_after_rows is not None:
-        # Fail the job inside its tasks once some rows are already written,
-        # the way a lost cluster or a killed job stops a run part-way.
-        pos = F.monotonically_increasing_id()
-        cleaned = cleaned.withColumn(
-            "period",
-            F.when(pos >= F.lit(stop_after_rows), F.raise_error(F.lit("cleaning run stopped"))).otherwise(
-                F.col("period")
-            ),
-        )
-    (
-        cleaned.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("period")
-        .parquet(store.cleaned)
-    )
+        given, cleaned = (df.where(F.col("period").isin(list(periods))) for df in (given, cleaned))
+    versions = VersionedTables(raw.sparkSession, store.cleaned)
+    version = versions.begin()
+    cleaned.write.partitionBy("period").parquet(versions.path(version, "trips"))
+    versions.commit(version, json.dumps([r.period for r in given.collect()]))
 
 
 def read_cleaned(spark: SparkSession, store: TripStore) -> DataFrame:
-    return spark.read.parquet(store.cleaned)
+    """The stored trips: of each period what the newest committed run that had it left."""
+    versions = VersionedTables(spark, store.cleaned)
+    newest = {period: version for version in versions.committed() for period in json.loads(versions.note(version))}
+    schema = ops.clean_trips(spark.createDataFrame([], RAW_TRIP_SCHEMA)).schema
+    stored = spark.createDataFrame([], schema)
+    for version in sorted(set(newest.values())):
+        own = [period for period, at in newest.items() if at == version]
+        kept = F.col("period").isin([p for p in own if p]) | (F.col("period").isNull() & F.lit(None in own))
+        stored = stored.unionByName(spark.read.schema(schema).parquet(versions.path(version, "trips")).where(kept))
+    return stored
 
 
 def create_master(
     spark: SparkSession, store: TripStore, period: str, excluded_dates=ops.MASTER_EXCLUDED_DATES
 ) -> DataFrame:
-    """Write the master table of ``period``; fails if that table already exists."""
-    master = ops.master_trips(read_cleaned(spark, store), period, excluded_dates)
-    master.write.mode("errorifexists").parquet(store.master(period))
-    return spark.read.parquet(store.master(period))
+    """Write the master table of ``period``; fails if a finished one exists, while a stopped build doesn't count."""
+    versions = VersionedTables(spark, store.master(period))
+    if versions.committed():
+        raise FileExistsError(f"the master table of {period} exists already")
+    version = versions.begin()
+    ops.master_trips(read_cleaned(spark, store), period, excluded_dates).write.parquet(versions.path(version, "trips"))
+    versions.commit(version)
+    return read_master(spark, store, period)
 
 
 def read_master(spark: SparkSession, store: TripStore, period: str) -> DataFrame:
-    return spark.read.parquet(store.master(period))
+    return spark.read.parquet(VersionedTables(spark, store.master(period)).current_path("trips"))
 
 
 def write_marts(spark: SparkSession, store: TripStore, period: str) -> DataFrame:
@@ -183,7 +181,7 @@ def scan_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected vs actual raw trip columns (reads file footers only)."""
-    return schema_report(spark, spark.read.parquet(trips_path(data_dir)).schema, RAW_TRIP_SCHEMA)
+    return schema_report(spark, file_schemas(spark, trips_path(data_dir)), RAW_TRIP_SCHEMA)
 
 
 def trips_landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,18 +280,25 @@ def stored_period_counts(spark: SparkSession, store: TripStore) -> DataFrame:
 
 
 
+def _failing_after(raw: DataFrame, rows: int) -> DataFrame:
+    """The same trips, but reading on after so many rows fails, as when a cluster is lost."""
+    stop = F.monotonically_increasing_id() >= rows
+    flag = F.when(stop, F.raise_error(F.lit("cleaning run stopped"))).otherwise(F.col("store_and_fwd_flag"))
+    return raw.withColumn("store_and_fwd_flag", flag)
+
+
 def trips_month_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean 2025_06, then 2025_07, stop a 2025_07 rerun part-way, rerun it; report stored rows per period.
 
-    Each period's folder is replaced at job commit only, so the stopped run
-    leaves nothing behind and the other period is never touched.
+    A period is replaced at the commit only, so the stopped run changes nothing
+    and the other period is never touched.
     """
     store = _fresh_store(spark)
     raw = scan_trips(spark, data_dir)
     write_cleaned(raw, store, ["2025_06"])
     write_cleaned(raw, store, [DEFAULT_PERIOD])
     try:
-        write_cleaned(raw, store, [DEFAULT_PERIOD], stop_after_rows=100)
+        write_cleaned(_failing_after(raw, 100), store, [DEFAULT_PERIOD])
     except Exception as e:  # the stopped job surfaces as a Spark job failure
         if "cleaning run stopped" not in str(e):
             raise
@@ -305,4 +310,4 @@ def trips_daily_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup day and pickup zone of the default period: trips and exact revenue, with zone names."""
     zones = read_zones(spark, zones_path(data_dir))
     master = read_master(spark, _master_store(spark, data_dir), DEFAULT_PERIOD)
-    return ops.daily_zone_revenue(master, zones, zones.count())
+    return ops.daily_zone_revenue(master, zones)

@@ -1,12 +1,11 @@
 """Session settings the jobs rely on.
 
-The jobs work in any session, but three settings change results or plans:
+The jobs work in any session, but these settings change results or plans:
 
 * ``spark.sql.session.timeZone=UTC`` - trip timestamps carry no zone and are
   truncated to days; a fixed zone keeps day boundaries stable.
 * adaptive execution on, with skew-join splitting - hot keys (an airport zone
   holding a tenth of all trips, the Global chart region) are split at run time.
-* dynamic partition overwrite - rerunning one period replaces only that period.
 
 ``configure`` applies them to an existing session (a cluster session keeps its
 own checkpoint folder); ``local_session`` builds a local one for trying the
@@ -24,7 +23,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 

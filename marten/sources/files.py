@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marten.sources import fs
 
-MANIFEST_SCHEMA = T.StructType(
-    [T.StructField("file_path", T.StringType()), T.StructField("file_bytes", T.LongType())]
-)
+FOOTERS_AT_ONCE = 16
 
 SCHEMA_REPORT_SCHEMA = T.StructType(
     [
@@ -23,12 +23,6 @@ SCHEMA_REPORT_SCHEMA = T.StructType(
 )
 
 
-def _without_scheme(c):
-    """Spark reports file paths as URIs; compare on the part after the scheme
-    so that 'file:/x' and 'file:///x' agree."""
-    return F.regexp_replace(c, r"^[a-zA-Z][a-zA-Z0-9+.-]*:/+", "/")
-
-
 class NoInputFiles(FileNotFoundError):
     """Raised when a raw input location holds no data file."""
 
@@ -36,58 +30,59 @@ class NoInputFiles(FileNotFoundError):
 def landing_manifest(spark: SparkSession, path: str) -> DataFrame:
     """One row per data file under ``path``: base name, size, parsed records, non-empty flag.
 
-    Records are counted by Spark from the files themselves (grouped by the
-    hidden file-path column), so the count is of parsed records, not text
-    lines; a file that holds no record still shows up with row_count 0.
-    Fails when the location holds no file.
+    Records are counted by Spark from the files themselves.  An empty file, or
+    one that isn't Parquet, holds no record.  Fails when the location holds no file.
     """
     files = fs.list_data_files(spark, path)
     if not files:
         raise NoInputFiles(f"no data file under {path}")
-    listing = spark.createDataFrame(files, MANIFEST_SCHEMA)
-    counts = (
-        spark.read.parquet(path)
-        .select(F.col("_metadata.file_path").alias("file_path"))
-        .groupBy("file_path")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-    )
-    joined = listing.join(
-        counts.withColumnRenamed("file_path", "counted_path"),
-        _without_scheme(F.col("file_path")) == _without_scheme(F.col("counted_path")),
-        "left",
-    )
-    rows = F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint")
-    return joined.select(
-        F.element_at(F.split(F.col("file_path"), "/"), -1).alias("file_name"),
-        F.col("file_bytes"),
+    plain = F.regexp_replace("uri", "^[^:/]+:/+", "/")  # file:/x and file:///x are one
+    listing = spark.createDataFrame(files, "path string, uri string, file_bytes long").withColumn("uri", plain)
+    records = spark.read.schema("any string").option("recursiveFileLookup", "true").option("ignoreCorruptFiles", "true")
+    counts = records.parquet(path).groupBy(F.col("_metadata.file_path").alias("uri")).agg(F.count("*").alias("row_count"))
+    counts = counts.withColumn("uri", plain)
+    rows = F.coalesce("row_count", F.lit(0))
+    return listing.join(counts, "uri", "left").select(
+        F.element_at(F.split("path", "/"), -1).alias("file_name"),
+        "file_bytes",
         rows.alias("row_count"),
-        ((F.col("file_bytes") > 0) & (rows > 0)).alias("non_empty"),
+        (rows > 0).alias("non_empty"),
     )
 
 
+def file_schemas(spark: SparkSession, path: str) -> list[T.StructType]:
+    """The different schemas of all data files under ``path``; reads one footer per file, several at a time."""
+    files = [name for name, _, size in fs.list_data_files(spark, path) if size]
+    if not files:
+        raise NoInputFiles(f"no data file under {path}")
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        found = pool.map(lambda name: spark.read.parquet(fs.literal(name)).schema, files)
+        return list({schema.json(): schema for schema in found}.values())
+
+
 def schema_report(
-    spark: SparkSession, found: T.StructType, declared: T.StructType, trim_names: bool = False
+    spark: SparkSession, found: list[T.StructType], declared: T.StructType, trim_names: bool = False
 ) -> DataFrame:
     """Expected vs actual columns: one row per declared column plus one per extra column.
 
-    Names compare case-insensitively (and after trimming when ``trim_names``).
-    Built from the two schemas alone, so it reads no data.
+    A column is present if every schema has it, and matches if it has the
+    declared type in all of them; else the actual types are listed.  Names
+    compare case-insensitively (and after trimming when ``trim_names``).
     """
 
     def key(name: str) -> str:
         return (name.strip() if trim_names else name).lower()
 
-    actual = {}
-    for f in found.fields:
-        actual.setdefault(key(f.name), f)
+    types: dict[str, list[str | None]] = {}
+    names = {key(f.name): f.name for schema in found for f in reversed(schema.fields)}
+    for schema in found:
+        own = {key(f.name): f.dataType.simpleString() for f in reversed(schema.fields)}
+        for name in [*names, *(key(f.name) for f in declared.fields)]:
+            types.setdefault(name, []).append(own.get(name))
     rows = []
     for f in declared.fields:
-        a = actual.get(key(f.name))
-        exp = f.dataType.simpleString()
-        act = a.dataType.simpleString() if a is not None else None
-        rows.append((f.name, exp, act, a is not None, a is not None and act == exp))
-    declared_keys = {key(f.name) for f in declared.fields}
-    for f in found.fields:
-        if key(f.name) not in declared_keys:
-            rows.append((f.name, None, f.dataType.simpleString(), True, False))
+        expected, actual = f.dataType.simpleString(), types.pop(key(f.name))
+        said = ", ".join(sorted({t for t in actual if t})) or None
+        rows.append((f.name, expected, said, None not in actual, set(actual) == {expected}))
+    rows += [(names[name], None, ", ".join(sorted({t for t in own if t})), None not in own, False) for name, own in types.items()]
     return spark.createDataFrame(rows, SCHEMA_REPORT_SCHEMA)

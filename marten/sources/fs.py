@@ -7,6 +7,8 @@ on a laptop and on a cluster.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +19,11 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, p
 
 
+def literal(path: str) -> str:
+    """The path with its glob characters escaped, as Spark's readers expand them."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))
@@ -26,25 +33,23 @@ def _hidden(name: str) -> bool:
     return name.startswith("_") or name.startswith(".")
 
 
-def list_data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    """(full path, size in bytes) of every visible data file under ``path``.
+def list_data_files(spark: SparkSession, path: str) -> list[tuple[str, str, int]]:
+    """(path, the same as an encoded URI, size in bytes) of every visible data file under ``path``.
 
     Names starting with '_' or '.' (commit markers, staging folders, checksums)
-    are skipped, the same rule Spark's file sources apply.
+    are skipped, the same rule Spark's file sources apply.  The store lists the
+    whole tree in one call.
     """
     fs, p = _fs_and_path(spark, path)
     if not fs.exists(p):
         return []
-    out = []
-    stack = [fs.getFileStatus(p)]
-    while stack:
-        st = stack.pop()
-        if st.isDirectory():
-            for child in fs.listStatus(st.getPath()):
-                if not _hidden(child.getPath().getName()):
-                    stack.append(child)
-        else:
-            out.append((st.getPath().toString(), int(st.getLen())))
+    top = fs.getFileStatus(p).getPath().toUri().getPath()
+    out, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        file = files.next()
+        uri = file.getPath().toUri()
+        if not any(map(_hidden, uri.getPath().removeprefix(top).split("/"))):
+            out.append((file.getPath().toString(), uri.toString(), int(file.getLen())))
     return sorted(out)
 
 

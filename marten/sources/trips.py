@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from marten.sources.files import file_schemas
+
 # Declared schema of a raw yellow-taxi monthly file, in file column order.
 RAW_TRIP_SCHEMA = T.StructType(
     [
@@ -77,14 +79,14 @@ def schema_differences(found: T.StructType, declared: T.StructType) -> list[tupl
 def read_checked(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
     """Read parquet at ``path`` and return exactly the declared columns.
 
-    Only the parquet footers are consulted for the check (schema inference
-    reads metadata, not data), so this stays cheap at any data size.
+    Every file has to have them: Spark would fill a column that one file
+    lacks with nulls.  The check reads footers only.
     """
-    df = spark.read.parquet(path)
-    bad = [d for d in schema_differences(df.schema, declared) if d[1] in ("missing", "type_mismatch")]
-    if bad:
-        raise SchemaMismatch(f"{path}: columns differ from the declared schema: {bad}")
-    return df.select(*[f.name for f in declared.fields])
+    for schema in file_schemas(spark, path):
+        bad = [d for d in schema_differences(schema, declared) if d[1] in ("missing", "type_mismatch")]
+        if bad:
+            raise SchemaMismatch(f"{path}: columns differ from the declared schema: {bad}")
+    return spark.read.parquet(path).select(*[f.name for f in declared.fields])
 
 
 def read_raw_trips(spark: SparkSession, path: str) -> DataFrame:

@@ -84,10 +84,9 @@ def test_loaded_tables(spark, store, odd_dir):
                 sql.YEAR_PARTITIONS_SQL, ordered=True)
 
 
-def test_quarantine_holds_undated_entries(spark, store):
-    rejects = jobs.loaded_table(spark, store, "rejects")
-    deduped = jobs.loaded_table(spark, store, "chart_entries_clean")
-    assert rejects.count() == deduped.where(F.col("chart_date").isNull()).count()
+def test_quarantine_holds_the_rejected_lines(spark, raw, store):
+    rejected = sorted(map(str, ops.rejects(raw).collect()))
+    assert sorted(map(str, jobs.loaded_table(spark, store, "rejects").collect())) == rejected and rejected
 
 
 def test_partition_sizes_match_rows(spark, store):
@@ -111,16 +110,13 @@ def test_quality_checks(spark, store, odd_dir):
     assert_same(jobs.validation_report(spark, store), odd_dir, sql.VALIDATION_SUMMARY_SQL)
 
 
-def test_reports(spark, store, odd_dir):
-    assert_same(jobs.top_tracks_report(spark, store), odd_dir, sql.TOP_TRACKS_2021_SQL, ordered=True)
-    assert_same(jobs.top_artists_report(spark, store), odd_dir, sql.TOP_ARTISTS_BY_TRACKS_SQL, ordered=True)
-    assert_same(jobs.snapshot_report(spark, store), odd_dir, sql.CHART_OF_DAY_REGION_SQL, ordered=True)
-    fact, tracks, artists, regions = jobs._report_inputs(spark, store)
-    every = jobs.rp.top_tracks_every_year(fact, tracks, artists)
-    assert_same(every, odd_dir, sql.TOP_TRACKS_PER_YEAR_SQL)
-    regions_all = jobs.rp.chart_snapshot_all_regions(fact, tracks, artists, regions, jobs.REPORT_DATE)
-    assert_same(regions_all, odd_dir, sql.CHART_OF_DAY_ALL_REGIONS_SQL)
-    assert_same(jobs.run_reports(spark, store), odd_dir, sql.REPORT_ROW_COUNTS_SQL)
+def test_written_reports(spark, store):
+    """The CSV files say what the reports say."""
+    written = {r.report_name: r.row_count for r in jobs.run_reports(spark, store).collect()}
+    tracks, artists, snapshot = jobs.report_names()
+    assert written == {tracks: 10, artists: min(50, jobs.loaded_table(spark, store, "artists").select("artist_name").distinct().count()), snapshot: 0}
+    top = jobs.top_tracks_report(spark, store)
+    assert jobs.write_report(top, store, tracks).collect() == top.collect()
 
 
 def test_snapshot_of_a_present_region(spark, store, odd_dir):

@@ -7,12 +7,15 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from marten.operators import charts as chart_ops
 from marten.operators import dedupe as dd
+from marten.operators import quality as dq
 from marten.operators import reports as rp
 from marten.operators import trips as ops
 from marten.plans import charts as chart_jobs
 from marten.plans import trips as trip_jobs
 from marten.plans.storage import new_run_dir
+from marten.sources.charts import read_raw_charts
 from marten.sources.trips import read_raw_trips
 
 
@@ -60,12 +63,12 @@ def test_dedupe_is_one_aggregation_with_partial_combine(spark, loaded):
     assert "Window" not in p
 
 
-def test_fact_lookups_are_broadcast_below_the_row_limit(spark, loaded):
+def test_small_dimensions_are_broadcast(spark, loaded):
     clean = spark.read.parquet(loaded.clean)
     dims = {n: chart_jobs.read_dimension(spark, loaded, n) for n in chart_jobs.DIMENSIONS}
     from marten.operators.joins import lookup
 
-    joined = lookup(clean, dims["artists"], ["artist_name"], dim_rows=dims["artists"].count())
+    joined = lookup(clean, dims["artists"], ["artist_name"])
     p = plan(joined)
     assert "BroadcastHashJoin" in p and "CartesianProduct" not in p
 
@@ -84,3 +87,15 @@ def test_daily_rollups_combine_before_the_shuffle(spark, small_dir):
     p = plan(ops.daily_summary_single_pass(master))
     assert "partial_sum" in p and "partial_count" in p
     assert F is not None
+
+
+def test_chart_filter_reaches_the_scan(spark, small_dir):
+    raw = read_raw_charts(spark, chart_jobs.charts_path(small_dir))
+    assert "StringContains(chart,top200)" in plan(chart_ops.clean_charts(raw))
+
+
+def test_spot_check_does_not_shuffle_the_fact(spark, loaded):
+    fact = chart_jobs.loaded_table(spark, loaded, "chart_entries")
+    clean = chart_jobs.loaded_table(spark, loaded, "chart_entries_clean")
+    p = plan(dq.spot_check(clean, fact, "entry_id", dd.ENTRY_KEY, "streams"))
+    assert "hashpartitioning(artist_id" not in p and "hashpartitioning(track_id" not in p

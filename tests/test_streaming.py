@@ -36,7 +36,7 @@ def land(spark, source: str, landing: str, name: str) -> None:
     spark.read.parquet(source).coalesce(1).write.mode("overwrite").parquet(f"{landing}-staging/{name}")
     from marten.sources import fs
 
-    files = [p for p, _ in fs.list_data_files(spark, f"{landing}-staging/{name}")]
+    files = [p for p, *_ in fs.list_data_files(spark, f"{landing}-staging/{name}")]
     jvm = spark.sparkContext._jvm
     src = jvm.org.apache.hadoop.fs.Path(files[0])
     dst = jvm.org.apache.hadoop.fs.Path(f"{landing}/{name}.parquet")

@@ -120,5 +120,5 @@ def test_month_rerun_after_stop(spark, odd_dir):
 
 def test_daily_zone_revenue(spark, store, odd_dir):
     zones = read_zones(spark, jobs.zones_path(odd_dir))
-    out = ops.daily_zone_revenue(jobs.read_master(spark, store, PERIOD), zones, zones.count())
+    out = ops.daily_zone_revenue(jobs.read_master(spark, store, PERIOD), zones)
     assert_same(out, odd_dir, sql.DAILY_ZONE_REVENUE_SQL, ordered=True)
