@@ -61,20 +61,23 @@ class ItemFinder:
 
     def find(self, text: str) -> list[tuple[int, int, int]]:
         """(item, edits, end) of the best place of each item that occurs within its budget."""
-        text, found, seen = fold(text), {}, {}
+        text, found, seen = fold(text), {}, set()
         for last, hits in self.pieces.iter(text):
             for n, piece_end in hits:
                 start, budget = last + 1 - piece_end, self.budget[n]
                 item = self.items[n][1]
-                if n in found and found[n][0] == 0 or start <= seen.get(n, -1):
+                if n in found and found[n][0] == 0:
                     continue
                 if text.startswith(item, start) and start >= 0:
                     found[n] = (0, start + len(item))
                     continue
-                # the window also covers hits of the same item up to `budget` further on
-                low = max(0, start - budget)
-                edits, end = best_match(item, text[low : start + len(item) + 2 * budget])
-                seen[n] = start + budget
+                # one window serves all hits that put the item's start at `first` to `first + budget`, in any order
+                first = start - start % (budget + 1)
+                if (n, first) in seen:
+                    continue
+                seen.add((n, first))
+                low = max(0, first - budget)
+                edits, end = best_match(item, text[low : first + len(item) + 2 * budget])
                 if edits <= budget:
                     found[n] = min(found.get(n, (edits, low + end)), (edits, low + end))
         return [(n, *place) for n, place in found.items()]

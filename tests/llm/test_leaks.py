@@ -6,7 +6,7 @@ import random
 
 from made_up import sentence
 
-from marten.llm.leaks import best_match, drop_leaked_documents, find_items
+from marten.llm.leaks import ItemFinder, best_match, drop_leaked_documents, find_items
 
 
 def fewest_edits(item, text):
@@ -63,3 +63,15 @@ def test_leaked_documents_go(spark):
     items = spark.createDataFrame([(7, item)], "item_id long, text string")
     assert {r.doc_id for r in drop_leaked_documents(docs, items).collect()} == {2, None, 3}
     assert drop_leaked_documents(docs, items.limit(0)).count() == 4 and find_items(docs.limit(0), items).count() == 0
+
+
+def test_edit_in_the_first_of_two_equal_phrases():
+    item = "the quick fox. the quick fox. jumps over my lazy dog at noon"
+    finder = ItemFinder([(1, item)], 0.05)
+    assert finder.find("so " + item.replace("quick", "quack", 1) + " they say") == [(0, 1, 3 + len(item))]
+    rng = random.Random(2)
+    for _ in range(300):
+        item = sentence(rng, 12, ["ab", "abab", "ba"])
+        text = sentence(rng, 5, ["ab", "ba"]) + edited(rng, item, 2) + sentence(rng, 5, ["ab", "ba"])
+        edits = fewest_edits(item, text)
+        assert [hit[1] for hit in ItemFinder([(1, item)], 0.05).find(text)] == [edits] * (edits <= int(len(item) * 0.05))
