@@ -1,12 +1,15 @@
 """Turns raw documents into token sequences for language-model training, one stage after another.
 
 Bad documents go, then near duplicates, then long strings that documents share, then documents that hold
-benchmark items; what is left is encoded. Every stage reads what the one before it wrote.
+benchmark items; what is left is encoded. Every stage reads what the one before it wrote. The first one
+names each row, and the others decide by that name, as a doc_id may be missing or repeat.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marten.llm.leaks import drop_leaked_documents
@@ -16,25 +19,35 @@ from marten.llm.simhash import drop_near_duplicates
 from marten.llm.suffixes import cut_repeated_strings
 from marten.plans.storage import new_run_dir
 
+#: The column that names each row, from the first stage to the last but one.
+ROW = "__row"
+
+
+def by_row(docs: DataFrame, work: Callable[[DataFrame], DataFrame], name: str | Column = ROW) -> DataFrame:
+    """What `work` makes of the documents if `name` stands for the doc_id."""
+    named = docs.withColumns({"__doc_id": F.col("doc_id"), "doc_id": F.col(name) if isinstance(name, str) else name})
+    return work(named).withColumn("doc_id", F.col("__doc_id")).drop("__doc_id")
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a classifier fitted on `labels` doesn't reject."""
-    return keep_good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    """The documents that a classifier fitted on `labels` doesn't reject, each row with a name of its own."""
+    return keep_good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    """One document of each group of near duplicates: that with the smallest doc_id, if any has one."""
+    return by_row(docs, drop_near_duplicates, F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", ROW))
 
 
 def cut_shared_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without the long strings that occur more than once; n_chars follows the text."""
-    return cut_repeated_strings(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return by_row(docs, cut_repeated_strings).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that hold no item of `benchmark`."""
-    return drop_leaked_documents(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return by_row(docs, lambda rows: drop_leaked_documents(rows, items))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +55,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     model = default_model()
     read_back = decode_ids(encode_texts(docs, model), model, text="__decoded")
     return read_back.select(
-        *[f"`{c}`" for c in docs.columns], "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        *[f"`{c}`" for c in docs.columns if c != ROW], "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         (F.col("__decoded") == F.coalesce("text", F.lit(""))).alias("reversible"),
     )
 

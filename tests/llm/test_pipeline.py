@@ -49,3 +49,14 @@ def test_odd_and_empty_tables(spark, tmp_path, pipeline):
     assert pipeline.run(spark, str(tmp_path / "odd")).count() >= 5
     write(spark, tmp_path / "none", [], [], [])
     assert pipeline.run(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_rows_that_share_or_lack_an_id(spark, tmp_path, pipeline):
+    rng = random.Random(3)
+    one, two, three, four, five = (sentence(rng, 60) for _ in range(5))
+    item = sentence(rng, 12, ["amber", "basil", "cedar", "delta"])
+    rows = [(1, one), (1, one), (1, two), (2, three), (2, f"{four} {item}"), (3, two), (None, five), (None, five), (None, f"{item} {four[::-1]}")]
+    write(spark, tmp_path / "in", [(i, t, "en", "web", len(t)) for i, t in rows], [], [(1, item)])
+    out = pipeline.run(spark, str(tmp_path / "in"))
+    assert sorted((r.doc_id or 0, r.text) for r in out.collect()) == sorted([(1, one), (1, two), (2, three), (0, five)])
+    assert out.columns == [*(c.split()[0] for c in COLUMNS.split(", ")), "token_ids", "n_tokens", "reversible"]
