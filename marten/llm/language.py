@@ -7,6 +7,7 @@ fewer of them. Parsing steps through many blocks of text at once, one table look
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,33 +25,55 @@ BLOCK = 256
 UNDETERMINED = "und"
 
 
-def suffix_automaton(codes: list[int], alphabet: int) -> np.ndarray:
-    """Transitions of the automaton of all substrings: a row for each state, 0 where there is none; state 1 starts."""
-    to = np.zeros((2 * len(codes) + 2, alphabet), np.int32)
-    link, length, last, size = [0] * len(to), [0] * len(to), 1, 2
+def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
+    """Transitions of the automaton of all substrings, for each state by character; state 1 starts, state 0 is none."""
+    to, link, length, last = [{}, {}], [0, 0], [0, 0], 1
     for c in codes:
-        new, p = size, last
-        size += 1
-        length[new] = length[last] + 1
-        while p and not to[p, c]:
-            to[p, c] = new
+        new, p = len(to), last
+        to.append({})
+        link.append(1)
+        length.append(length[last] + 1)
+        while p and c not in to[p]:
+            to[p][c] = new
             p = link[p]
-        if not p:
-            link[new] = 1
-        else:
-            q = int(to[p, c])
+        if p:
+            q = to[p][c]
             if length[q] == length[p] + 1:
                 link[new] = q
             else:
-                copy = size
-                size += 1
-                to[copy], link[copy], length[copy] = to[q], link[q], length[p] + 1
-                while p and to[p, c] == q:
-                    to[p, c] = copy
+                copy = len(to)
+                to.append(dict(to[q]))
+                link.append(link[q])
+                length.append(length[p] + 1)
+                while p and to[p].get(c) == q:
+                    to[p][c] = copy
                     p = link[p]
                 link[q] = link[new] = copy
         last = new
-    return to[:size]
+    return to
+
+
+def interleaved(to: list[dict[int, int]], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(place, owner, target): all transitions in one table, whose size doesn't grow with states times characters.
+
+    That of state s by character c stands at place[s] + c, and only there `owner` is place[s]; `target` is
+    the place of the next state.
+    """
+    size = 4 * (len(to) + sum(map(len, to)))
+    place, owner, target = [0] * len(to), [-1] * (size + width), [0] * (size + width)
+    rng, taken = random.Random(0), set()
+    for state in sorted(range(1, len(to)), key=lambda s: -len(to[s])):
+        at = rng.randrange(size)
+        while at in taken or any(owner[at + c] >= 0 for c in to[state]):
+            at = rng.randrange(size)
+        taken.add(at)
+        place[state] = at
+        for c in to[state]:
+            owner[at + c] = at
+    for state, steps in enumerate(to):
+        for c, following in steps.items():
+            target[place[state] + c] = place[following]
+    return np.array(place, np.int32), np.array(owner, np.int32), np.array(target, np.int32)
 
 
 class PhraseCounter:
@@ -58,19 +81,17 @@ class PhraseCounter:
 
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
-        letters = sorted({c for s in samples.values() for c in s.lower()})[:250]
-        self.code = np.ones(0x110000, np.uint8)  # 0 pads, 1 is a character that no sample has
+        letters = sorted({c for s in samples.values() for c in s.lower()})
+        self.code = np.ones(0x110000, np.int32)  # 0 pads, 1 is a character that no sample has
         self.code[[ord(c) for c in letters]] = np.arange(2, len(letters) + 2)
         self.width = len(letters) + 2
-        self.steps = [self._steps(samples[x].lower()) for x in self.languages]
+        self.tables = [self._table(samples[x].lower()) for x in self.languages]
 
-    def _steps(self, sample: str) -> np.ndarray:
-        """The row offset after each (state, character), doubled, plus 1 if a new phrase begins."""
-        to = suffix_automaton(self._codes(sample).tolist(), self.width)
-        ends = to == 0
-        steps = np.where(ends, np.maximum(to[1], 1), to) * self.width * 2 + ends
-        steps[:, 0] = np.arange(len(to)) * self.width * 2
-        return steps.astype(np.int32).ravel()
+    def _table(self, sample: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(owner, target, first): the transitions, and where a new phrase stands after each character that begins it."""
+        to = suffix_automaton(self._codes(sample).tolist())
+        place, owner, target = interleaved(to, self.width)
+        return owner, target, place[[to[1].get(c, 1) for c in range(self.width)]]
 
     def _codes(self, text: str) -> np.ndarray:
         return self.code[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
@@ -79,20 +100,22 @@ class PhraseCounter:
         """Phrases of each text (rows) in each language (columns)."""
         lowered = [t.lower() for t in texts]
         blocks = np.array([-(-len(t) // BLOCK) for t in lowered], np.int64)
-        lanes = np.zeros((int(blocks.sum()), BLOCK), np.uint8)
+        lanes = np.zeros((int(blocks.sum()), BLOCK), np.int32)
         lengths = np.array([len(t) for t in lowered], np.int64)
         starts = (np.cumsum(blocks) - blocks) * BLOCK
         at = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
         lanes.ravel()[at] = self._codes("".join(lowered))
-        lanes = np.ascontiguousarray(lanes.T).astype(np.int32)
+        lanes = np.ascontiguousarray(lanes.T)
         text = np.repeat(np.arange(len(texts)), blocks)
+        begun = 1 - np.count_nonzero(lanes == 0, axis=0)  # as padding counts as phrases below
         counts = []
-        for steps in self.steps:
-            row, count = np.full(lanes.shape[1], self.width, np.int32), np.ones(lanes.shape[1], np.int32)
+        for owner, target, first in self.tables:
+            row, count = np.full(lanes.shape[1], first[0], np.int32), begun.copy()
             for column in lanes:
-                step = steps[row + column]
-                count += step & 1
-                row = step >> 1
+                at = row + column
+                new = owner[at] != row
+                row = np.where(new, first[column], target[at])
+                count += new
             counts.append(np.bincount(text, count, len(texts)))
         return np.stack(counts, axis=1)
 

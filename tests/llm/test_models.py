@@ -43,6 +43,12 @@ def test_phrases_against_plain_search():
     assert abs(PhraseCounter({"x": sample}).phrases([text[:200].lower()])[0, 0] - phrases(text[:200].lower())) <= 1
 
 
+def test_letters_of_many_scripts_are_told_apart():
+    letters = [chr(c) for c in range(0x4E00, 0x4E00 + 1200)]
+    counter = PhraseCounter({"x": "".join(letters[:600]), "y": "".join(letters[600:])})
+    assert counter.phrases(["".join(letters[500:560]), "".join(letters[1100:1160])]).tolist() == [[1, 61], [61, 1]]
+
+
 def test_language_of_odd_texts(spark):
     rows = [*enumerate([*ODD_TEXTS, "123 456", "river river"]), (None, "stone"), (3, "stone")]
     df = spark.createDataFrame([(*r, "zz") for r in rows], "doc_id long, text string, lang_pred string")
