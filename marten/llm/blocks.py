@@ -32,7 +32,7 @@ def row_blocks(batches: Iterable[pa.RecordBatch], text: str, limit: int = BLOCK_
 def in_blocks(kind: pa.DataType, work: Callable[[list], Sequence]) -> Callable[[Column], Column]:
     """A column function of texts or bytes that hands `work` bounded blocks of values, nulls as empty ones."""
 
-    @F.arrow_udf({pa.string(): "string", pa.binary(): "binary", pa.float64(): "double"}[kind])
+    @F.arrow_udf({pa.string(): "string", pa.binary(): "binary", pa.float64(): "double", pa.list_(pa.int32()): "array<int>"}[kind])
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             blocks = row_blocks([pa.RecordBatch.from_arrays([column], ["value"])], "value")
