@@ -25,7 +25,8 @@ from marten.llm.blocks import in_blocks
 #: Texts of these characters alone are in normal form C, and all libraries agree on which of them are letters.
 PLAIN = re.compile(r"[\0-ɏ‐-‧]*")
 #: Characters of the words that a process remembers.
-CACHED_CHARS = 4_000_000
+CACHED_CHARS = 3_000_000
+DECODED_ROWS = 500
 
 
 def byte_characters() -> str:
@@ -47,7 +48,6 @@ class WordCoder:
         self.word = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.added = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
         vocabulary = bpe["vocab"]
-        self.strings = {i: s for s, i in (vocabulary | added).items()}
         self.within = [vocabulary[c] for c in byte_characters()]
         self.last = [vocabulary[c + bpe["end_of_word_suffix"]] for c in byte_characters()]
         self.ranks = {vocabulary[a] << 20 | vocabulary[b]: rank for rank, (a, b) in enumerate(bpe["merges"])}
@@ -101,10 +101,6 @@ class WordCoder:
             out += map(seen.__getitem__, words)
         return np.frombuffer(b"".join(out), np.int32)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The vocabulary strings of the ids, with a space between them."""
-        return " ".join(map(self.strings.__getitem__, ids.tolist()))
-
 
 @lru_cache(maxsize=2)
 def coder(model: str) -> WordCoder:
@@ -112,6 +108,13 @@ def coder(model: str) -> WordCoder:
     return WordCoder(model)
 
 
+@lru_cache(maxsize=2)
+def strings(model: str) -> dict[int, str]:
+    """The vocabulary string of each id."""
+    parts = json.loads(model)
+    return {i: s for s, i in parts["model"]["vocab"].items()} | {t["id"]: t["content"] for t in parts["added_tokens"]}
+
+
 def _read(model_path: str) -> str:
     with open(model_path, encoding="utf-8") as file:
         return file.read()
@@ -129,14 +132,21 @@ def encode_texts(docs: DataFrame, model_path: str, text: str = "text", ids: str
 
 
 def decode_ids(encoded: DataFrame, model_path: str, ids: str = "token_ids", text: str = "text") -> DataFrame:
-    """The rows with the decoded text of each id sequence; null ids give an empty text."""
+    """The rows with the decoded text of each id sequence: its vocabulary strings with a space between them.
+
+    Null ids give an empty text.
+    """
     model = _read(model_path)
 
     @F.arrow_udf("string")
     def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        string = strings(model).__getitem__
         for column in columns:
-            values, ends = column.values.to_numpy(), column.offsets.to_numpy()
-            yield pa.array([coder(model).decode(values[a:b]) for a, b in zip(ends, ends[1:], strict=False)], pa.string())
+            values, ends, texts = column.values.to_numpy(), column.offsets.to_numpy(), [pa.array([], pa.string())]
+            for at in range(0, len(column), DECODED_ROWS):
+                edges = ends[at : at + DECODED_ROWS + 1]
+                texts.append(pa.array([" ".join(map(string, values[a:b].tolist())) for a, b in zip(edges, edges[1:], strict=False)], pa.string()))
+            yield pa.concat_arrays(texts)
 
     return encoded.withColumn(text, decoded.asNondeterministic()(ids))
 

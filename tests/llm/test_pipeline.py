@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from made_up import ODD_TEXTS, sentence
+from pyspark.sql import functions as F
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars int"
 
@@ -43,6 +44,24 @@ def test_each_stage_takes_what_it_should(spark, tmp_path, pipeline):
     assert out[7].text == texts[7] and all(r.reversible and r.n_tokens > 1 for i, r in out.items() if i is not None)
 
 
+def test_short_words_long_texts_and_clashing_columns(spark, tmp_path, pipeline):
+    rng = random.Random(11)
+    letters = [a + b + c for a in "bdfgklmnprst" for b in "aeiou" for c in "lmnrst"]
+    passage, long = sentence(rng, 51, letters), sentence(rng, 150_000, letters)
+    own = {i: sentence(rng, 40, letters) for i in range(4)}
+    texts = own | {1: f"{own[1]} {passage} {own[0][::-1]}", 2: f"{passage} {own[2]}", 3: f"{own[3]} {passage}", 4: f"{long} {passage}", 5: None, 6: ""}
+    write(spark, tmp_path / "in", [(i, t, "en", "web", len(t or "")) for i, t in texts.items()], [], [(1, "no such thing")])
+    docs = spark.read.parquet(f"{tmp_path}/in/documents.parquet")
+    clashing = {c: F.lit("given") for c in ("n_tokens", "reversible", "__marks", "__row", "marks", "score")}
+    docs.withColumns(clashing).write.parquet(f"{tmp_path}/more/documents.parquet")
+    for name in ("labels", "benchmark"):
+        spark.read.parquet(f"{tmp_path}/in/{name}.parquet").write.parquet(f"{tmp_path}/more/{name}.parquet")
+    rows = {r.doc_id: r for r in pipeline.run(spark, f"{tmp_path}/more").collect()}
+    left = {0: own[0], 1: own[1] + own[0][::-1], 2: own[2], 3: own[3], 4: long, 5: ""}  # the spaces around a passage may go with it
+    assert {i: (r.text or "").replace(" ", "") for i, r in rows.items()} == {i: t.replace(" ", "") for i, t in left.items()}
+    assert all(r.marks == r.score == "given" and r.reversible is True for r in rows.values())
+
+
 def test_odd_and_empty_tables(spark, tmp_path, pipeline):
     docs = [(i, t, None, None, None) for i, t in enumerate(ODD_TEXTS)] + [(2, "again", None, None, 5)]
     write(spark, tmp_path / "odd", docs, [(1, None, None)], [(None, None)])
