@@ -42,7 +42,7 @@ from marten.operators import quality as dq
 from marten.operators import reports as rp
 from marten.operators.profile import column_profile, head, profile_text_lines
 from marten.plans.storage import VersionedTables, new_run_dir, saved
-from marten.sources.charts import RAW_CHART_SCHEMA, read_raw_charts
+from marten.sources.charts import RAW_CHART_SCHEMA, read_chart_csv, read_raw_charts
 from marten.sources.files import file_schemas, landing_manifest, schema_report
 
 CHARTS_TABLE = "chart_rows.parquet"
@@ -177,6 +177,18 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+# Import ---------------------------------------------------------------------
+
+
+def import_export(spark: SparkSession, csv_path: str, data_dir: str) -> DataFrame:
+    """Write the CSV export as the raw chart table of ``data_dir``, which all chart jobs read.
+
+    Fails if the table exists, or if a file of the export lacks an expected column.
+    """
+    read_chart_csv(spark, csv_path).write.parquet(charts_path(data_dir))
+    return read_raw_charts(spark, charts_path(data_dir))
+
+
 # Normalisation --------------------------------------------------------------
 
 

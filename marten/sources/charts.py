@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from marten.sources.csv_records import read_csv_records
 from marten.sources.trips import read_checked
 
 # Declared schema of the raw chart export, in file column order.  line_no is
@@ -28,3 +29,8 @@ RAW_CHART_SCHEMA = T.StructType(
 def read_raw_charts(spark: SparkSession, path: str) -> DataFrame:
     """Raw chart lines with the 10 declared columns, values untouched."""
     return read_checked(spark, path, RAW_CHART_SCHEMA)
+
+
+def read_chart_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw chart lines from the CSV export, one file or several, numbered in file order."""
+    return read_csv_records(spark, path, T.StructType(RAW_CHART_SCHEMA.fields[1:]))
