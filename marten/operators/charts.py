@@ -2,7 +2,7 @@
 
 The raw export is cleaned with narrow projections only.  Dimensions are small
 aggregations (map-side combined) numbered with ``dense_id``; the fact is the
-cleaned lines numbered by ``line_no`` and linked to the dimensions with
+cleaned lines, numbered in line order, linked to the dimensions with
 null-safe lookups, so a line with a null name still gets the id of the
 null-name dimension row.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marten.functions.text import null_word, parse_iso_date, strip_space, whole_number_or_zero
 from marten.operators.joins import lookup
-from marten.operators.keys import dense_id
+from marten.operators.keys import dense_id, extend_ids
 
 # Fixed renames of the export's columns, applied before header normalisation.
 HEADER_RENAMES = {
@@ -81,6 +81,11 @@ def filter_chart_kind(raw: DataFrame) -> DataFrame:
 
 def clean_charts(raw: DataFrame) -> DataFrame:
     """Null words -> kept charts only -> renamed columns -> stripped names, dates, streams."""
+    return clean_lines(raw).drop("date")
+
+
+def clean_lines(raw: DataFrame) -> DataFrame:
+    """The cleaned charts, with the date as it was written in ``date``."""
     df = with_null_words(kept_lines(raw))
     df = df.toDF(*[normalize_header(c) for c in df.columns])
     return df.select(
@@ -94,6 +99,7 @@ def clean_charts(raw: DataFrame) -> DataFrame:
         "chart",
         "trend",
         whole_number_or_zero(F.col("streams")).alias("streams"),
+        F.col("chart_date").alias("date"),
     )
 
 
@@ -105,48 +111,64 @@ def date_texts(raw: DataFrame) -> DataFrame:
 
 
 def rejects(raw: DataFrame) -> DataFrame:
-    """Kept-chart lines whose date does not parse, with the raw date text (after null words).
+    """Kept-chart lines whose date does not parse, with the raw date text (after null words)."""
+    return undated_lines(clean_lines(raw))
 
-    One narrow pass over the export: the same rules as the cleaning, no join.
-    """
-    df = with_null_words(kept_lines(raw))
-    return df.where(parse_iso_date(F.col("date")).isNull()).select(
-        "line_no", "date", F.lit("invalid_date").alias("reason")
-    )
+
+def undated_lines(lines: DataFrame) -> DataFrame:
+    """Those of ``clean_lines`` that the dated fact can't hold, and why."""
+    return lines.where(F.col("chart_date").isNull()).select("line_no", "date", F.lit("invalid_date").alias("reason"))
+
+
+def artists_found(clean: DataFrame) -> DataFrame:
+    """Each artist text with the first line that has it."""
+    return clean.groupBy("artist_name").agg(F.min("line_no").alias("line_no"))
+
+
+def tracks_found(clean: DataFrame, artists: DataFrame) -> DataFrame:
+    """Each (track_name, artist_id) pair with the first line that has it, and that line's url."""
+    first = clean.groupBy("track_name", "artist_name").agg(F.min(F.struct("line_no", "url")).alias("first"))
+    return lookup(first, artists, ["artist_name"]).select("track_name", "artist_id", "first.*")
 
 
 def dim_artists(clean: DataFrame) -> DataFrame:
     """Distinct artist texts numbered by first appearance (smallest line_no)."""
-    first = clean.groupBy("artist_name").agg(F.min("line_no").alias("first_line"))
-    return dense_id(first, [F.col("first_line").asc()], "artist_id").select("artist_id", "artist_name")
+    return dense_id(artists_found(clean), [F.col("line_no").asc()], "artist_id").select("artist_id", "artist_name")
 
 
 def dim_regions(clean: DataFrame) -> DataFrame:
     """Distinct region names numbered in code-point order, null last."""
     names = clean.select("country_name").distinct()
-    return dense_id(names, [F.col("country_name").asc_nulls_last()], "region_id").select(
-        "region_id", "country_name"
-    )
+    return dense_id(names, [F.col("country_name").asc_nulls_last()], "region_id").select("region_id", "country_name")
 
 
 def dim_tracks(clean: DataFrame, artists: DataFrame) -> DataFrame:
     """Distinct (track_name, artist_id) pairs with the url of their first line, numbered by it."""
-    first = clean.groupBy("track_name", "artist_name").agg(F.min(F.struct("line_no", "url")).alias("first"))
-    named = lookup(first, artists, ["artist_name"]).select("track_name", "artist_id", "first.*")
-    return dense_id(named, [F.col("line_no").asc()], "track_id").select("track_id", "track_name", "artist_id", "url")
+    return dense_id(tracks_found(clean, artists), [F.col("line_no").asc()], "track_id").select("track_id", "track_name", "artist_id", "url")
+
+
+def more_artists(known: DataFrame, clean: DataFrame) -> DataFrame:
+    """The artist dimension with the lines' new artists, numbered on in the order of ``dim_artists``."""
+    return extend_ids(known, artists_found(clean), ["artist_name"], [F.col("line_no").asc()], "artist_id")
+
+
+def more_regions(known: DataFrame, clean: DataFrame) -> DataFrame:
+    names = clean.select("country_name").distinct()
+    return extend_ids(known, names, ["country_name"], [F.col("country_name").asc_nulls_last()], "region_id")
+
+
+def more_tracks(known: DataFrame, clean: DataFrame, artists: DataFrame) -> DataFrame:
+    """The track dimension with the lines' new tracks; known ones keep their url."""
+    return extend_ids(known, tracks_found(clean, artists), ["track_name", "artist_id"], [F.col("line_no").asc()], "track_id")
 
 
 def build_fact(
-    clean: DataFrame,
+    numbered: DataFrame,
     artists: DataFrame,
     tracks: DataFrame,
     regions: DataFrame,
 ) -> DataFrame:
-    """Every cleaned line numbered in line order, with artist, track and region ids."""
-    lines = clean.select(
-        "line_no", "artist_name", "track_name", "country_name", "chart_date", "chart_position", "streams"
-    )
-    numbered = dense_id(lines, [F.col("line_no").asc()], "entry_id")
+    """Every cleaned line, which has its ``entry_id``, with its artist, track and region ids."""
     with_artist = lookup(numbered, artists, ["artist_name"])
     with_region = lookup(with_artist, regions, ["country_name"])
     with_track = lookup(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marten.functions.money import exact_sum, is_number
+from marten.operators.medians import exact_medians
 
 # Payment codes of the trip record and their labels.
 PAYMENT_LABELS = {
@@ -330,3 +331,19 @@ def daily_zone_revenue(master: DataFrame, zones: DataFrame) -> DataFrame:
         .select("pickup_day", "pickup_locid", "borough", "zone", "trips", "revenue")
         .orderBy(F.col("pickup_day").asc_nulls_last(), F.col("pickup_locid").asc_nulls_last())
     )
+
+
+def zone_flows(master: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips, exact revenue, median miles and median minutes between every pair of zones that occurs.
+
+    The two directions are two rows. Negative durations count, trips without a pickup time have none.
+    """
+    pair = ["pickup_locid", "dropoff_locid"]
+    minutes = F.expr("timestampdiff(MICROSECOND, pickup_datetime, dropoff_datetime)") / 60e6
+    trips = master.select(*pair, "total_amount", "trip_distance_miles", minutes.alias("minutes"))
+    flows = trips.groupBy(*pair).agg(F.count("*").alias("trips"), exact_sum(F.col("total_amount")).alias("revenue"))
+    for value, name in (("trip_distance_miles", "median_miles"), ("minutes", "median_minutes")):
+        flows = flows.join(exact_medians(trips, pair, value, name), pair, "left")
+    for end in ("pickup", "dropoff"):
+        flows = flows.join(zones.select(F.col("LocationID").alias(f"{end}_locid"), F.col("Zone").alias(f"{end}_zone")), f"{end}_locid", "left")
+    return flows.select(*pair, "pickup_zone", "dropoff_zone", "trips", "revenue", "median_miles", "median_minutes")

@@ -2,7 +2,7 @@
 
 Stages and what they leave under a store root:
 
-    staged/clean/                      cleaned lines (cut of lineage; feeds all later steps)
+    staged/clean/                      cleaned lines in line order (cut of lineage; feeds all later steps)
     normalized/artists.csv/            artist dimension, CSV with header
     normalized/tracks.csv/             track dimension, CSV with header
     normalized/region.csv/             region dimension, CSV with header
@@ -31,17 +31,24 @@ folder of the session's work area.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import warnings
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marten.operators import chart_trends as trends
 from marten.operators import charts as ops
 from marten.operators import dedupe as dd
 from marten.operators import quality as dq
 from marten.operators import reports as rp
+from marten.operators.keys import in_places, number_places
 from marten.operators.profile import column_profile, head, profile_text_lines
 from marten.plans.storage import VersionedTables, new_run_dir, saved
+from marten.sources import fs
 from marten.sources.charts import RAW_CHART_SCHEMA, read_chart_csv, read_raw_charts
 from marten.sources.files import file_schemas, landing_manifest, schema_report
 
@@ -197,9 +204,9 @@ def run_normalize(spark: SparkSession, raw: DataFrame, store: ChartStore) -> Dat
 
     Returns the fact with names as written.  Earlier outputs are overwritten.
     """
-    ops.rejects(raw).write.mode("overwrite").parquet(store.rejected)
-    ops.clean_charts(raw).write.mode("overwrite").parquet(store.clean)
+    in_places(ops.clean_lines(raw), [F.col("line_no").asc()]).write.mode("overwrite").parquet(store.clean)
     clean = spark.read.parquet(store.clean)
+    ops.undated_lines(clean).write.mode("overwrite").parquet(store.rejected)
 
     write_csv(ops.dim_artists(clean), store.dim_csv("artists"))
     artists = read_csv(spark, store.dim_csv("artists"), ARTISTS_SCHEMA)
@@ -210,7 +217,7 @@ def run_normalize(spark: SparkSession, raw: DataFrame, store: ChartStore) -> Dat
     write_csv(ops.dim_tracks(clean, artists), store.dim_csv("tracks"))
     tracks = read_csv(spark, store.dim_csv("tracks"), TRACKS_SCHEMA)
 
-    fact = ops.build_fact(clean, artists, tracks, regions)
+    fact = ops.build_fact(number_places(clean, "entry_id"), artists, tracks, regions)
     fact.write.mode("overwrite").parquet(store.fact_full)
     full = spark.read.parquet(store.fact_full)
     ops.normalized_fact(full).write.mode("overwrite").parquet(store.fact_normalized)
@@ -247,7 +254,13 @@ def _write_partitioned_fact(fact: DataFrame, path: str, rows_hint: int) -> None:
     )
 
 
-def run_load(spark: SparkSession, store: ChartStore, fail_after: str | None = None) -> str:
+def missing_sources(spark: SparkSession, store: ChartStore) -> list[str]:
+    """The loaded tables whose normalised file is missing."""
+    files = {name: store.dim_csv(name) for name in DIMENSIONS} | {"chart_entries": store.fact_normalized}
+    return [name for name in LOADED_TABLES if not fs.exists(spark, files[name])]
+
+
+def run_load(spark: SparkSession, store: ChartStore, on_missing: str = "fail") -> str:
     """Load the normalised charts into a new table version and commit it.
 
     Dimensions come from their CSV files as typed tables.  The fact is
@@ -255,31 +268,53 @@ def run_load(spark: SparkSession, store: ChartStore, fail_after: str | None = No
     written whole as the deduplicated fact file, and its dated rows are
     stored partitioned by year.  The quarantine table holds the rejected lines
     with their date as it was written.
-    Returns the committed version.  ``fail_after`` names a table after which
-    the run stops with an error, as a crash would (used to prove reruns).
+    Returns the committed version.
+
+    If a normalised file is missing, the load fails before it changes any
+    table; with ``on_missing="skip"`` it warns, and that table becomes empty.
     """
+    if on_missing not in ("fail", "skip"):
+        raise ValueError(f"on_missing is 'fail' or 'skip', not {on_missing!r}")
+    missing = missing_sources(spark, store)
+    if missing and on_missing == "fail":
+        raise FileNotFoundError(f"no normalised file for {', '.join(missing)}")
+    for name in missing:
+        warnings.warn(f"no normalised file for {name}: the table is loaded empty", stacklevel=2)
     loaded = store.loaded
     version = loaded.begin()
-    for name in DIMENSIONS:
-        read_dimension(spark, store, name).write.mode("errorifexists").parquet(loaded.path(version, name))
-        if fail_after == name:
-            raise StageFailed(f"load stopped after {name}")
+    for name, schema in DIMENSIONS.items():
+        rows = spark.createDataFrame([], schema) if name in missing else read_dimension(spark, store, name)
+        rows.write.mode("errorifexists").parquet(loaded.path(version, name))
 
-    dd.dedupe_fact(read_fact_normalized(spark, store)).write.mode("errorifexists").parquet(
-        loaded.path(version, "chart_entries_clean")
-    )
+    no_fact = "chart_entries" in missing
+    fact = spark.createDataFrame([], LOADED_SCHEMAS["chart_entries_clean"]) if no_fact else read_fact_normalized(spark, store)
+    dd.dedupe_fact(fact).write.mode("errorifexists").parquet(loaded.path(version, "chart_entries_clean"))
     deduped = spark.read.parquet(loaded.path(version, "chart_entries_clean"))
     spark.read.parquet(store.rejected).write.mode("errorifexists").parquet(loaded.path(version, "rejects"))
-    dated = deduped.where(F.col("chart_date").isNotNull()).select(
+    _write_partitioned_fact(dated_entries(deduped), loaded.path(version, "chart_entries"), deduped.count())
+    loaded.commit(version, json.dumps({"lines": fact.count(), "skipped": missing}))
+    write_load_report(spark, store, version)
+    return version
+
+
+def dated_entries(fact: DataFrame) -> DataFrame:
+    """The entries that the fact table holds, with their partition column."""
+    return fact.where(F.col("chart_date").isNotNull()).select(
         "entry_id", "artist_id", "track_id", "region_id", "chart_date", "chart_position", "streams",
         F.year("chart_date").alias("chart_year"),
     )
-    _write_partitioned_fact(dated, loaded.path(version, "chart_entries"), deduped.count())
-    if fail_after == "chart_entries":
-        raise StageFailed("load stopped after chart_entries")
-    loaded.commit(version)
-    write_load_report(spark, store, version)
-    return version
+
+
+def load_summary(spark: SparkSession, store: ChartStore) -> DataFrame:
+    """Per table of the newest load: whether its normalised file was there, and its rows."""
+    skipped = load_note(store, store.loaded.current()).get("skipped", [])
+    found = ~F.col("table_name").isin(skipped)
+    return table_row_counts(spark, store).select("table_name", found.alias("file_found"), "rows")
+
+
+def load_note(store: ChartStore, version: str) -> dict:
+    """What a load or delivery said at its commit."""
+    return json.loads(store.loaded.note(version) or "{}")
 
 
 def write_load_report(spark: SparkSession, store: ChartStore, version: str) -> None:
@@ -291,11 +326,30 @@ def write_load_report(spark: SparkSession, store: ChartStore, version: str) -> N
 
 
 def loaded_table(spark: SparkSession, store: ChartStore, name: str, version: str | None = None) -> DataFrame:
-    """A table of the newest committed load (or of ``version``)."""
+    """A table of the newest committed load (or of ``version``) with the columns it is stored with.
+
+    Years of the fact that a delivery left alone are read where an earlier version stored them.
+    """
     v = version or store.loaded.current()
-    schema = LOADED_SCHEMAS.get(name)
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(store.loaded.path(v, name))
+    kept = load_note(store, v).get("kept", {}) if name == "chart_entries" else {}
+    parts = [stored_table(spark, store.loaded.path(v, name), LOADED_SCHEMAS.get(name))]
+    for earlier in sorted(set(kept.values())):
+        years = [int(y) for y, at in kept.items() if at == earlier]
+        parts.append(stored_table(spark, store.loaded.path(earlier, name), LOADED_SCHEMAS[name]).where(F.col("chart_year").isin(years)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def stored_table(spark: SparkSession, path: str, declared: T.StructType | None) -> DataFrame:
+    """The stored rows under their own schema, so that a missing column is missing and not null.
+
+    Only a partitioned table without rows has no file that tells its schema; it gets the declared one.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if declared is None or e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], declared)
 
 
 def table_row_counts(spark: SparkSession, store: ChartStore, version: str | None = None) -> DataFrame:
@@ -395,17 +449,14 @@ def dq_row_counts(spark: SparkSession, store: ChartStore, tables=None) -> DataFr
 FK_COLUMNS = [("artist_id", "artists"), ("track_id", "tracks"), ("region_id", "region")]
 
 
-def dq_orphans(spark: SparkSession, store: ChartStore, tables=None) -> DataFrame:
+def dq_orphans(spark: SparkSession, store: ChartStore, tables=None, keys=FK_COLUMNS) -> DataFrame:
     """Per foreign key of the fact: rows whose id is null or missing from its dimension."""
     t = _loaded(spark, store, tables)
     parts = [
         dq.orphan_count(t["chart_entries"], fk, t[parent], fk).select(F.lit(fk).alias("fk_column"), "orphan_rows")
-        for fk, parent in FK_COLUMNS
+        for fk, parent in keys
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("orphan_rows") == 0)
+    return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("orphan_rows") == 0)
 
 
 def dq_nulls(spark: SparkSession, store: ChartStore, tables=None) -> DataFrame:
@@ -470,45 +521,72 @@ def dq_constraints(spark: SparkSession, store: ChartStore, tables=None) -> DataF
     return out.withColumn("passed", F.col("violations") == 0)
 
 
-def validation_report(spark: SparkSession, store: ChartStore) -> DataFrame:
-    """One row per check with its violations, plus an overall row counting failed checks."""
+# The columns of the fact that a check needs; checks that aren't named here only count rows.
+CHECK_COLUMNS = {
+    **{f"fk_{fk}": [fk] for fk, _ in FK_COLUMNS},
+    "nulls": ["chart_date", "chart_position", "streams"],
+    "duplicates": dd.ENTRY_KEY,
+    "spot_check": [*dd.ENTRY_KEY, "streams"],
+}
+
+
+def schema_differences(spark: SparkSession, store: ChartStore, tables=None) -> DataFrame:
+    """The columns of the loaded tables that are missing or of another type than declared."""
+    t = _loaded(spark, store, tables)
+    rows = []
+    for name in LOADED_TABLES:
+        found = {f.name: f.dataType.simpleString() for f in t[name].schema}
+        declared = {f.name: f.dataType.simpleString() for f in LOADED_SCHEMAS[name]}
+        rows += [(name, c, kind, found.get(c)) for c, kind in declared.items() if found.get(c) != kind]
+    return spark.createDataFrame(rows, "table_name string, column_name string, expected_type string, actual_type string")
+
+
+def validation_report(spark: SparkSession, store: ChartStore, schema: bool = False) -> DataFrame:
+    """One row per check with its violations, plus an overall row counting failed checks.
+
+    With ``schema`` the first check counts the columns that are missing or of another type.  A check
+    that needs a missing column fails with null violations, and the others run.
+    """
     t = _loaded(spark, store)
-    rc = dq_row_counts(spark, store, tables=t).agg(F.count(F.when(~F.col("match"), 1)).alias("violations"))
-    parts = [rc.select(F.lit("row_counts").alias("check"), F.col("violations").cast("bigint"))]
-    orph = dq_orphans(spark, store, tables=t)
-    for fk, _ in FK_COLUMNS:
-        parts.append(
-            orph.where(F.col("fk_column") == fk).select(
-                F.lit(f"fk_{fk}").alias("check"), F.col("orphan_rows").cast("bigint").alias("violations")
-            )
-        )
-    parts.append(dq_nulls(spark, store, tables=t).select(F.lit("nulls").alias("check"), F.col("null_rows").alias("violations")))
-    parts.append(
-        dq_duplicates(spark, store, tables=t).select(
-            F.lit("duplicates").alias("check"), F.col("duplicate_groups").alias("violations")
-        )
-    )
-    spot = dq_spot_check(spark, store, tables=t).agg(F.max("found").alias("found"))
-    parts.append(
-        spot.select(
-            F.lit("spot_check").alias("check"),
-            F.when(F.coalesce(F.col("found"), F.lit(False)), 0).otherwise(1).cast("bigint").alias("violations"),
-        )
-    )
-    checks = parts[0]
-    for p in parts[1:]:
-        checks = checks.unionByName(p)
-    checks = checks.withColumn("passed", F.col("violations") == 0)
-    overall = checks.agg(
+
+    def orphans(fk: str, parent: str) -> DataFrame:
+        return dq_orphans(spark, store, t, [(fk, parent)]).select("orphan_rows")
+
+    found = F.coalesce(F.max("found"), F.lit(False))
+    checks = {
+        "row_counts": lambda: dq_row_counts(spark, store, tables=t).agg(F.count(F.when(~F.col("match"), 1))),
+        **{f"fk_{fk}": lambda fk=fk, parent=parent: orphans(fk, parent) for fk, parent in FK_COLUMNS},
+        "nulls": lambda: dq_nulls(spark, store, tables=t).select("null_rows"),
+        "duplicates": lambda: dq_duplicates(spark, store, tables=t).select("duplicate_groups"),
+        "spot_check": lambda: dq_spot_check(spark, store, tables=t).agg(F.when(found, 0).otherwise(1)),
+    }
+    if schema:
+        checks = {"schema": lambda: schema_differences(spark, store, t).agg(F.count("*"))} | checks
+    parts = []
+    for name, violations in checks.items():
+        runs = set(CHECK_COLUMNS.get(name, [])) <= set(t["chart_entries"].columns)
+        counted = violations().toDF("violations") if runs else spark.range(1).select(F.lit(None).alias("violations"))
+        parts.append(counted.select(F.lit(name).alias("check"), F.col("violations").cast("bigint")))
+    results = reduce(DataFrame.unionByName, parts).withColumn("passed", F.coalesce(F.col("violations") == 0, F.lit(False)))
+    overall = results.agg(
         F.lit("overall").alias("check"), F.count(F.when(~F.col("passed"), 1)).cast("bigint").alias("violations")
     ).withColumn("passed", F.col("violations") == 0)
-    return checks.unionByName(overall).select("check", "passed", "violations")
+    return results.unionByName(overall).select("check", "passed", "violations")
+
 
+def run_validate(spark: SparkSession, store: ChartStore, strict: bool = True, schema: bool = False) -> DataFrame:
+    """Write the validation report; with ``strict`` an overall FAIL raises.
 
-def run_validate(spark: SparkSession, store: ChartStore, strict: bool = True) -> DataFrame:
-    """Write the validation report; with ``strict`` an overall FAIL raises."""
-    validation_report(spark, store).write.mode("overwrite").parquet(store.validation + "/report")
-    dq_duplicate_examples(spark, store).write.mode("overwrite").parquet(store.validation + "/duplicate_examples")
+    With ``schema`` the columns of the loaded tables are checked first: a warning and the table
+    ``schema_differences`` beside the report name those that are missing or of another type.
+    """
+    if schema:
+        schema_differences(spark, store).write.mode("overwrite").parquet(store.validation + "/schema_differences")
+        for r in spark.read.parquet(store.validation + "/schema_differences").collect():
+            warnings.warn(f"{r.table_name}.{r.column_name} should be {r.expected_type} and is {r.actual_type or 'missing'}", stacklevel=2)
+    validation_report(spark, store, schema).write.mode("overwrite").parquet(store.validation + "/report")
+    if set(dd.ENTRY_KEY) <= set(loaded_table(spark, store, "chart_entries").columns):
+        dq_duplicate_examples(spark, store).write.mode("overwrite").parquet(store.validation + "/duplicate_examples")
     report = spark.read.parquet(store.validation + "/report")
     if strict:
         failed = report.where(~F.col("passed")).select("check").collect()
@@ -575,7 +653,7 @@ def run_reports(
 def write_report(df: DataFrame, store: ChartStore, name: str) -> DataFrame:
     """Write a report as one CSV file with header, in its order, and read it back."""
     df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(store.report(name))
-    return df.sparkSession.read.schema(df.schema).options(**CSV_OPTIONS).csv(store.report(name))
+    return read_csv(df.sparkSession, store.report(name), df.schema)
 
 
 # Whole jobs -----------------------------------------------------------------
@@ -733,18 +811,6 @@ def table_row_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_row_counts(spark, _loaded_store(spark, data_dir))
 
 
-def charts_load_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load, stop a second load part-way, load again; the counts equal one load's."""
-    store = _normalized_store(spark, data_dir)
-    run_load(spark, store)
-    try:
-        run_load(spark, store, fail_after="tracks")
-    except StageFailed:
-        pass
-    run_load(spark, store)
-    return table_row_counts(spark, store)
-
-
 def _on_loaded(check):
     def query(spark: SparkSession, data_dir: str) -> DataFrame:
         return check(spark, _loaded_store(spark, data_dir))
@@ -826,3 +892,21 @@ def charts_region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def charts_track_url_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """(track, artist) pairs of the cleaned lines with more than one url, and the url the load keeps."""
     return ops.track_url_conflicts(ops.clean_charts(scan_charts(spark, data_dir)))
+
+
+def charts_track_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken run of a track on a region's loaded chart."""
+    fact, tracks, artists, regions = _report_inputs(spark, _loaded_store(spark, data_dir))
+    return trends.track_runs(fact, tracks, artists, regions)
+
+
+def charts_monthly_artist_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly streams, share and rank of every artist in every region, for the dashboard."""
+    fact, _, artists, regions = _report_inputs(spark, _loaded_store(spark, data_dir))
+    return trends.monthly_artist_shares(fact, artists, regions)
+
+
+def charts_artist_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks, streams and regions of every artist of the loaded charts, joint names split."""
+    fact, tracks, artists, _ = _report_inputs(spark, _loaded_store(spark, data_dir))
+    return trends.artist_credits(fact, tracks, artists)

@@ -281,3 +281,36 @@ SELECT p.track_name, p.artist_name, CAST(p.url_count AS BIGINT) AS url_count,
        CAST(p.line_count AS BIGINT) AS line_count, f.url AS kept_url
 FROM pairs p JOIN firsts f
   ON p.track_name IS NOT DISTINCT FROM f.track_name AND p.artist_name IS NOT DISTINCT FROM f.artist_name"""
+
+TRACK_RUNS_SQL = f"""{STAR_CTE},
+days AS (SELECT region_id, chart_date, row_number() OVER (PARTITION BY region_id ORDER BY chart_date) AS day
+         FROM (SELECT DISTINCT region_id, chart_date FROM loaded)),
+on_chart AS (SELECT l.region_id, l.track_id, l.chart_date, d.day, min(chart_position) AS peak, sum(streams) AS streams
+             FROM loaded l JOIN days d USING (region_id, chart_date) GROUP BY ALL),
+starts AS (SELECT *, coalesce(day - lag(day) OVER w, 2) > 1 AS fresh FROM on_chart WINDOW w AS (PARTITION BY region_id, track_id ORDER BY day)),
+runs AS (SELECT *, sum(fresh::INT) OVER (PARTITION BY region_id, track_id ORDER BY day) AS run FROM starts)
+SELECT r.region_id, r.track_id, min(chart_date) AS run_start, max(chart_date) AS run_end, count(*) AS chart_days, min(peak) AS peak_position,
+       CAST(sum(streams) AS BIGINT) AS streams, g.country_name, t.track_name, a.artist_name
+FROM runs r JOIN region g USING (region_id) JOIN tracks t USING (track_id) JOIN artists a ON a.artist_id = t.artist_id
+GROUP BY r.region_id, r.track_id, run, g.country_name, t.track_name, a.artist_name"""
+
+MONTHLY_ARTIST_SHARES_SQL = f"""{STAR_CTE},
+monthly AS (SELECT CAST(date_trunc('month', chart_date) AS DATE) AS month, region_id, artist_id, CAST(sum(streams) AS BIGINT) AS streams
+            FROM loaded GROUP BY ALL),
+ranked AS (SELECT *, rank() OVER (PARTITION BY region_id, month ORDER BY streams DESC) AS artist_rank,
+                  sum(streams) OVER (PARTITION BY region_id, month) AS total FROM monthly)
+SELECT m.month, m.region_id, m.artist_id, g.country_name, a.artist_name, m.streams,
+       CASE WHEN m.total <> 0 THEN CAST(m.streams AS DOUBLE) / CAST(m.total AS DOUBLE) END AS share, m.artist_rank,
+       (SELECT max(p.artist_rank) FROM ranked p WHERE p.region_id = m.region_id AND p.artist_id = m.artist_id
+          AND p.month = (SELECT max(q.month) FROM monthly q WHERE q.region_id = m.region_id AND q.month < m.month)) AS previous_rank
+FROM ranked m JOIN region g USING (region_id) JOIN artists a ON a.artist_id = m.artist_id"""
+
+ARTIST_CREDITS_SQL = f"""{STAR_CTE},
+parts AS (SELECT track_id, {_strip('part')} AS name, place
+          FROM (SELECT t.track_id, unnest(string_split(a.artist_name, ',')) AS part, generate_subscripts(string_split(a.artist_name, ','), 1) AS place
+                FROM tracks t JOIN artists a USING (artist_id))),
+credits AS (SELECT track_id, name, min(place) AS place FROM parts WHERE name <> '' GROUP BY ALL),
+leads AS (SELECT track_id, min(place) AS place FROM credits GROUP BY ALL)
+SELECT c.name AS artist_name, count(DISTINCT c.track_id) AS tracks, count(DISTINCT CASE WHEN c.place = s.place THEN c.track_id END) AS lead_tracks,
+       CAST(coalesce(sum(l.streams), 0) AS BIGINT) AS streams, count(DISTINCT l.region_id) AS regions
+FROM credits c JOIN leads s USING (track_id) LEFT JOIN loaded l ON l.track_id = c.track_id GROUP BY c.name"""

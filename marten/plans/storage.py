@@ -61,16 +61,25 @@ class VersionedTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._open: set[str] = set()
 
     def begin(self) -> str:
         """Name a new version; later versions sort after earlier ones."""
-        return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:10]}"
+        version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:10]}"
+        self._open.add(version)
+        return version
 
     def path(self, version: str, table: str) -> str:
         return f"{self.root}/versions/{version}/{table}"
 
     def commit(self, version: str, note: str = "") -> None:
         fs.create_marker(self.spark, f"{self.root}/_commits/{version}", note)
+        self._open.discard(version)
+
+    def discard(self, version: str) -> None:
+        """Remove what was written of a version that was begun here and not committed."""
+        self._open.remove(version)
+        fs.remove_folder(self.spark, f"{self.root}/versions/{version}")
 
     def committed(self) -> list[str]:
         """All committed versions, oldest first."""

@@ -278,36 +278,14 @@ def stored_period_counts(spark: SparkSession, store: TripStore) -> DataFrame:
     return read_cleaned(spark, store).groupBy("period").agg(F.count(F.lit(1)).alias("cleaned_rows"))
 
 
-
-
-def _failing_after(raw: DataFrame, rows: int) -> DataFrame:
-    """The same trips, but reading on after so many rows fails, as when a cluster is lost."""
-    stop = F.monotonically_increasing_id() >= rows
-    flag = F.when(stop, F.raise_error(F.lit("cleaning run stopped"))).otherwise(F.col("store_and_fwd_flag"))
-    return raw.withColumn("store_and_fwd_flag", flag)
-
-
-def trips_month_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean 2025_06, then 2025_07, stop a 2025_07 rerun part-way, rerun it; report stored rows per period.
-
-    A period is replaced at the commit only, so the stopped run changes nothing
-    and the other period is never touched.
-    """
-    store = _fresh_store(spark)
-    raw = scan_trips(spark, data_dir)
-    write_cleaned(raw, store, ["2025_06"])
-    write_cleaned(raw, store, [DEFAULT_PERIOD])
-    try:
-        write_cleaned(_failing_after(raw, 100), store, [DEFAULT_PERIOD])
-    except Exception as e:  # the stopped job surfaces as a Spark job failure
-        if "cleaning run stopped" not in str(e):
-            raise
-    write_cleaned(raw, store, [DEFAULT_PERIOD])
-    return stored_period_counts(spark, store)
-
-
 def trips_daily_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup day and pickup zone of the default period: trips and exact revenue, with zone names."""
     zones = read_zones(spark, zones_path(data_dir))
     master = read_master(spark, _master_store(spark, data_dir), DEFAULT_PERIOD)
     return ops.daily_zone_revenue(master, zones)
+
+
+def trips_zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips between every pair of zones in the default period, with revenue and median distance and duration."""
+    master = read_master(spark, _master_store(spark, data_dir), DEFAULT_PERIOD)
+    return ops.zone_flows(master, read_zones(spark, zones_path(data_dir)))

@@ -177,3 +177,10 @@ per AS (SELECT {_DAY} AS pickup_day, pickup_locid, COUNT(*) AS trips, {_exact_su
 SELECT p.pickup_day, p.pickup_locid, z.Borough AS borough, z.Zone AS zone, p.trips, p.revenue
 FROM per p LEFT JOIN taxi_zones z ON z.LocationID = p.pickup_locid
 ORDER BY 1 NULLS LAST, 2 NULLS LAST"""
+
+ZONE_FLOWS_SQL = f"""{MASTER_CTE}
+SELECT pickup_locid, dropoff_locid, any_value(p.Zone) AS pickup_zone, any_value(d.Zone) AS dropoff_zone, COUNT(*) AS trips,
+       {_exact_sum('total_amount')} AS revenue, median(trip_distance_miles) AS median_miles,
+       median((epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) / 60e6) AS median_minutes
+FROM master LEFT JOIN taxi_zones p ON p.LocationID = pickup_locid LEFT JOIN taxi_zones d ON d.LocationID = dropoff_locid
+GROUP BY pickup_locid, dropoff_locid"""

@@ -50,14 +50,21 @@ def landing_manifest(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def file_schemas(spark: SparkSession, path: str) -> list[T.StructType]:
-    """The different schemas of all data files under ``path``; reads one footer per file, several at a time."""
+def files_by_schema(spark: SparkSession, path: str) -> list[tuple[T.StructType, list[str]]]:
+    """The different schemas of all data files under ``path``, each with its files; reads one footer per file, several at a time."""
     files = [name for name, _, size in fs.list_data_files(spark, path) if size]
     if not files:
         raise NoInputFiles(f"no data file under {path}")
+    found: dict[str, tuple[T.StructType, list[str]]] = {}
     with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
-        found = pool.map(lambda name: spark.read.parquet(fs.literal(name)).schema, files)
-        return list({schema.json(): schema for schema in found}.values())
+        for name, schema in zip(files, pool.map(lambda name: spark.read.parquet(fs.literal(name)).schema, files), strict=True):
+            found.setdefault(schema.json(), (schema, []))[1].append(name)
+    return list(found.values())
+
+
+def file_schemas(spark: SparkSession, path: str) -> list[T.StructType]:
+    """The different schemas of all data files under ``path``."""
+    return [schema for schema, _ in files_by_schema(spark, path)]
 
 
 def schema_report(

@@ -84,3 +84,9 @@ def read_text(spark: SparkSession, path: str) -> str:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all that is in it; callers name only folders that they made themselves."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)

@@ -8,10 +8,15 @@ letting Spark coerce it silently.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marten.sources.files import file_schemas
+from marten.functions.exact import can_change, exactly
+from marten.sources import fs
+from marten.sources.files import file_schemas, files_by_schema
 
 # Declared schema of a raw yellow-taxi monthly file, in file column order.
 RAW_TRIP_SCHEMA = T.StructType(
@@ -94,5 +99,32 @@ def read_raw_trips(spark: SparkSession, path: str) -> DataFrame:
     return read_checked(spark, path, RAW_TRIP_SCHEMA)
 
 
+# Columns that came in with later months; older files don't have them.
+LATER_COLUMNS = {"cbd_congestion_fee"}
+
+
+def read_trips_of_any_month(spark: SparkSession, path: str) -> DataFrame:
+    """Raw trip records with the 21 declared columns, from files of the present layout and of older ones.
+
+    Columns are found by name, whatever its case, and numbers may be stored in another type. Only a
+    column of LATER_COLUMNS may be missing, and is null then. Any other missing column, an unknown one,
+    or a type that can't hold the declared values fails the read; a value that doesn't fit fails the run.
+    """
+    return reduce(DataFrame.unionByName, [_in_present_layout(spark, *layout) for layout in files_by_schema(spark, path)])
+
+
+def _in_present_layout(spark: SparkSession, schema: T.StructType, files: list[str]) -> DataFrame:
+    found = {f.name.lower(): f for f in schema.fields}
+    declared = {f.name.lower(): f for f in RAW_TRIP_SCHEMA.fields}
+    bad = [(f.name, "unknown or repeated") for f in schema.fields if f.name.lower() not in declared or found[f.name.lower()] is not f]
+    bad += [(f.name, "missing") for c, f in declared.items() if c not in found and f.name not in LATER_COLUMNS]
+    bad += [(f.name, f.dataType.simpleString()) for c, f in found.items() if c in declared and not can_change(f.dataType, declared[c].dataType)]
+    if bad:
+        raise SchemaMismatch(f"{files[0]}: columns fit no known layout: {bad}")
+    rows = spark.read.schema(schema).parquet(*map(fs.literal, files))
+    kept = [exactly(F.col(found[c].name), found[c].dataType, f.dataType, f.name) if c in found else F.lit(None).cast(f.dataType) for c, f in declared.items()]
+    return rows.select(*[c.alias(f.name) for c, f in zip(kept, RAW_TRIP_SCHEMA.fields, strict=True)])
+
+
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
     return read_checked(spark, path, ZONE_SCHEMA)

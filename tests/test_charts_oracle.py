@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from marten.operators import chart_trends as trends
 from marten.operators import charts as ops
 from marten.operators import dedupe as dd
 from marten.plans import charts as jobs
@@ -129,12 +130,14 @@ def test_snapshot_of_a_present_region(spark, store, odd_dir):
     assert positions == sorted(positions)
 
 
-def test_load_rerun_after_stop(spark, raw, odd_dir):
+def test_load_rerun_after_stop(spark, raw, odd_dir, monkeypatch):
     s = jobs.ChartStore(spark, new_run_dir(spark, "test-charts-rerun"))
     jobs.run_normalize(spark, raw, s)
     jobs.run_load(spark, s)
-    with pytest.raises(jobs.StageFailed):
-        jobs.run_load(spark, s, fail_after="tracks")
+    with monkeypatch.context() as stop:
+        stop.delattr(jobs, "_write_partitioned_fact")
+        with pytest.raises(NameError):
+            jobs.run_load(spark, s)
     assert_same(jobs.table_row_counts(spark, s), odd_dir, sql.LOADED_ROW_COUNTS_SQL)
     jobs.run_load(spark, s)
     assert_same(jobs.table_row_counts(spark, s), odd_dir, sql.LOADED_ROW_COUNTS_SQL)
@@ -168,3 +171,60 @@ def test_region_coverage(raw, odd_dir):
 
 def test_track_url_conflicts(raw, odd_dir):
     assert_same(ops.track_url_conflicts(ops.clean_charts(raw)), odd_dir, sql.TRACK_URL_CONFLICTS_SQL)
+
+
+def test_runs_shares_and_credits(spark, store, odd_dir):
+    fact, tracks, artists, regions = jobs._report_inputs(spark, store)
+    runs = trends.track_runs(fact, tracks, artists, regions)
+    assert_same(runs, odd_dir, sql.TRACK_RUNS_SQL)
+    assert runs.agg(F.sum("streams")).first()[0] == fact.agg(F.sum("streams")).first()[0]
+    assert_same(trends.monthly_artist_shares(fact, artists, regions), odd_dir, sql.MONTHLY_ARTIST_SHARES_SQL)
+    assert_same(trends.artist_credits(fact, tracks, artists), odd_dir, sql.ARTIST_CREDITS_SQL)
+
+
+def test_missing_files_stop_the_load_or_leave_empty_tables(spark, raw, odd_dir):
+    class Lacking(jobs.ChartStore):
+        lost = set()
+
+        def dim_csv(self, name):
+            return super().dim_csv(name) + ("-lost" if name in self.lost else "")
+
+    s = Lacking(spark, new_run_dir(spark, "test-charts-missing"))
+    jobs.run_normalize(spark, raw, s)
+    full = jobs.run_load(spark, s)
+    s.lost = {"region", "tracks"}
+    with pytest.raises(FileNotFoundError, match="tracks, region"):
+        jobs.run_load(spark, s)
+    assert s.loaded.current() == full
+    with pytest.warns(UserWarning, match="region"):
+        jobs.run_load(spark, s, on_missing="skip")
+    before = {r.table_name: r.rows for r in jobs.table_row_counts(spark, s, full).collect()}
+    assert {tuple(r) for r in jobs.load_summary(spark, s).collect()} == {
+        ("artists", True, before["artists"]), ("tracks", False, 0), ("region", False, 0), ("chart_entries", True, before["chart_entries"]),
+    }
+
+
+def test_validation_without_a_column(spark, store):
+    v = store.loaded.current()
+    bad = jobs.ChartStore(spark, new_run_dir(spark, "test-charts-column"))
+    bad_v = bad.loaded.begin()
+    for t in ["artists", "region", "chart_entries_clean"]:
+        jobs.loaded_table(spark, store, t, v).write.parquet(bad.loaded.path(bad_v, t))
+    jobs.loaded_table(spark, store, "tracks", v).withColumn("url", F.lit(1)).write.parquet(bad.loaded.path(bad_v, "tracks"))
+    jobs.loaded_table(spark, store, "chart_entries", v).drop("streams").write.partitionBy("chart_year").parquet(bad.loaded.path(bad_v, "chart_entries"))
+    bad.loaded.commit(bad_v)
+    for name in jobs.DIMENSIONS:
+        jobs.write_csv(jobs.read_dimension(spark, store, name), bad.dim_csv(name))
+    with pytest.warns(UserWarning, match="chart_entries.streams should be bigint and is missing"):
+        report = {r["check"]: (r["passed"], r["violations"]) for r in jobs.run_validate(spark, bad, strict=False, schema=True).collect()}
+    assert report == {
+        "schema": (False, 2), "row_counts": (True, 0), "fk_artist_id": (True, 0), "fk_track_id": (True, 0), "fk_region_id": (True, 0),
+        "nulls": (False, None), "duplicates": (True, 0), "spot_check": (False, None), "overall": (False, 3),
+    }
+    good = {r["check"]: r["passed"] for r in jobs.validation_report(spark, store, schema=True).collect()}
+    assert len(good) == 9 and all(good.values())
+
+
+def test_reports_keep_empty_names_apart_from_missing_ones(spark, store):
+    rows = spark.createDataFrame([("", "1"), (None, "2"), ("x", "3")], "track_name string, total_streams string")
+    assert sorted(map(tuple, jobs.write_report(rows, store, "names").collect()), key=str) == [("", "1"), ("x", "3"), (None, "2")]

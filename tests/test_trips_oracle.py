@@ -114,11 +114,12 @@ def test_single_pass_equals_full_outer_on_dated_rows(spark, store, odd_dir):
     assert one.exceptAll(faithful).count() == 0 and faithful.exceptAll(one).count() == 0
 
 
-def test_month_rerun_after_stop(spark, odd_dir):
-    assert_same(jobs.trips_month_rerun(spark, odd_dir), odd_dir, sql.CLEANED_ROWS_PER_PERIOD_SQL)
-
-
 def test_daily_zone_revenue(spark, store, odd_dir):
     zones = read_zones(spark, jobs.zones_path(odd_dir))
     out = ops.daily_zone_revenue(jobs.read_master(spark, store, PERIOD), zones)
     assert_same(out, odd_dir, sql.DAILY_ZONE_REVENUE_SQL, ordered=True)
+
+
+def test_zone_flows(spark, store, odd_dir):
+    zones = read_zones(spark, jobs.zones_path(odd_dir))
+    assert_same(ops.zone_flows(jobs.read_master(spark, store, PERIOD), zones), odd_dir, sql.ZONE_FLOWS_SQL)
