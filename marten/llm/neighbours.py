@@ -35,10 +35,14 @@ NAMES = ["id", "code", "node", "near", "read", "least"]
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """points (node, code), lists (node, members, codes) and ids (node, id, vector); a node stands for equal vectors."""
+    """points (node, code), lists (node, members, codes), vectors (node, vector) and ids (node, id).
+
+    A node stands for equal vectors.
+    """
 
     points: DataFrame
     lists: DataFrame
+    vectors: DataFrame
     ids: DataFrame
     dimensions: int
 
@@ -158,26 +162,30 @@ def _lists(pools: DataFrame, points: DataFrame) -> DataFrame:
     return lists.select("node", F.col("list.member").alias("members"), F.col("list.code").alias("codes"))
 
 
-def build_index(rows: DataFrame, id: str = "id", vector: str = "vector", copies: int = 6) -> NeighbourIndex:
+def build_index(rows: DataFrame, id: str = "id", vector: str = "vector") -> NeighbourIndex:
     """An index of all rows whose vector is usable and has the most common length.
 
-    Equal vectors are one point, of which a search can tell the `copies` smallest ids. Null ids, and
-    vectors that are null, zero or hold a null or non-finite number, take no part.
+    Equal vectors are one point with all their ids. Null ids, and vectors that are null, zero or hold a
+    null or non-finite number, take no part.
     """
     lengths = usable(rows, id, vector).groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
     dimensions = lengths.n if lengths else 1
-    order = Window.partitionBy("vector").orderBy("id")
-    ids = usable(rows, id, vector, dimensions).withColumn("n", F.row_number().over(order)).where(F.col("n") <= copies)
-    ids = ids.select(F.xxhash64("vector").alias("node"), "id", "vector", "n")
-    ids = saved(ids, "vectors")
-    points = saved(_coded(ids.where("n = 1").select(F.col("node").alias("id"), "vector"), dimensions), "points")
+    ids = saved(usable(rows, id, vector, dimensions).select(F.xxhash64("vector").alias("node"), "id", "vector"), "vectors")
+    vectors = saved(_first_ids(ids, 1).select("node", "vector"), "vectors")
+    points = saved(_coded(vectors.withColumnRenamed("node", "id"), dimensions), "points")
     pools = saved(_nearest(_first_pools(points, points, dimensions, DEGREE + 1), DEGREE + 1), "neighbours")
     links = pools.count()
     while True:
         lists = _lists(pools, points)
         pools = saved(_nearest(_follow(pools, lists, dimensions), DEGREE + 1), "neighbours")
         if pools.where("not read").count() <= SETTLED * links:
-            return NeighbourIndex(points, saved(_lists(pools, points), "lists"), ids.drop("n"), dimensions)
+            return NeighbourIndex(points, saved(_lists(pools, points), "lists"), vectors, ids.select("node", "id"), dimensions)
+
+
+def _first_ids(ids: DataFrame, count: int) -> DataFrame:
+    """The rows with the `count` smallest ids of each node; every task leaves out its others before any shuffle."""
+    order = Window.partitionBy("node").orderBy("id")
+    return ids.withColumn("n", F.row_number().over(order)).where(F.col("n") <= count).drop("n")
 
 
 def search_index(index: NeighbourIndex, queries: DataFrame, k: int, id: str = "id", vector: str = "vector") -> DataFrame:
@@ -194,8 +202,10 @@ def search_index(index: NeighbourIndex, queries: DataFrame, k: int, id: str = "i
         pools = saved(_nearest(_follow(pools, index.lists, index.dimensions), BREADTH), "found")
     order = Window.partitionBy("id").orderBy(F.desc("near"), "node")
     few = pools.select("id", "node", "near").withColumn("n", F.row_number().over(order)).where(F.col("n") <= max(RESCORED, 2 * k))
-    pairs = few.join(asking.withColumnRenamed("vector", "own"), "id").drop("id").join(index.ids, "node").where("id <> query_id")
-    scored = pairs.groupBy("query_id", "id").agg(F.max(cosine("own", "vector")).alias("score"))
+    near = few.join(asking.withColumnRenamed("vector", "own"), "id").join(index.vectors, "node")
+    near = saved(near.select("query_id", "node", cosine("own", "vector").alias("score")), "near")
+    named = _first_ids(index.ids.join(near.select("node").distinct(), "node", "left_semi"), k + 1)  # the query's own may be one of them
+    scored = near.join(named, "node").where("id <> query_id").groupBy("query_id", "id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "id", "score")

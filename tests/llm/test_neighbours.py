@@ -45,3 +45,11 @@ def test_odd_vectors(spark):
     assert {(r.query_id, r.id) for r in found} == {(a, b) for a in (1, 2, 9, 11) for b in (1, 2, 9, 11) if a != b}
     assert [(r.rank, r.id, r.score) for r in sorted(found, key=lambda r: r.rank) if r.query_id == 1] == [(1, 2, 1.0), (2, 9, 1.0), (3, 11, -1.0)]
     assert search_index(build_index(df.limit(0)), df, 5).count() == 0
+
+
+def test_all_of_many_equal_vectors_are_found(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, [1.0, 2.0, 3.0]) for i in range(100, 140)] + [(i, rng.normal(size=3).tolist()) for i in range(60)]
+    df = spark.createDataFrame(rows, "id long, vector array<double>")
+    found = search_index(build_index(df), df.where("id = 103"), 25).orderBy("rank").collect()
+    assert [r.id for r in found] == [i for i in range(100, 126) if i != 103]
