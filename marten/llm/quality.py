@@ -19,9 +19,9 @@ from marten.llm.blocks import in_blocks
 PASSAGE_BYTES = 600
 FEATURES = 1024
 HIDDEN = 16
-#: Labelled documents that the model is fitted on, and the characters that each may have at most.
+#: Labelled documents that the model is fitted on, and the passages that a longer one of them gives.
 SAMPLE_DOCS = 4_000
-SAMPLE_CHARS = 20_000
+SAMPLE_PASSAGES = 33
 #: Steps of the fit, each on 64 documents.
 STEPS = 1_600
 THRESHOLD = 0.3
@@ -104,16 +104,24 @@ class AttentionModel:
         }
 
 
+def spread_passages(text: Column) -> Column:
+    """The text, or of a text with more than SAMPLE_PASSAGES passages so many of them, spread from its start to its end."""
+    step = (F.length(text) - PASSAGE_BYTES) / (SAMPLE_PASSAGES - 1)
+    places = F.transform(F.sequence(F.lit(0), F.lit(SAMPLE_PASSAGES - 1)), lambda i: (1 + i * step).cast("int"))
+    parts = F.transform(places, lambda at: F.substr(text, at, F.lit(PASSAGE_BYTES)))
+    return F.when(F.length(text) <= SAMPLE_PASSAGES * PASSAGE_BYTES, text).otherwise(F.array_join(parts, ""))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality") -> AttentionModel:
-    """A model fitted on at most SAMPLE_DOCS labelled documents of up to SAMPLE_CHARS characters, chosen by a hash of their id.
+    """A model fitted on at most SAMPLE_DOCS labelled documents, chosen by a hash of their id.
 
-    `labels` holds doc_id and the label (0 or 1). Null labels, ids and texts are left out.
+    Of very long ones it reads SAMPLE_PASSAGES passages from start to end. `labels` holds doc_id and the
+    label (0 or 1). Null labels, ids and texts are left out; a repeated document counts as often as it occurs.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
     few = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS)
-    short = docs.select("doc_id", F.col(text).alias("text")).where(F.length("text") <= SAMPLE_CHARS)
-    rows = short.join(F.broadcast(few), "doc_id").select("text", "label")
-    sample = rows.orderBy(F.xxhash64("text", "label")).limit(SAMPLE_DOCS).collect()
+    rows = docs.select("doc_id", F.col(text).alias("text")).where("text is not null").join(F.broadcast(few), "doc_id")
+    sample = rows.select(spread_passages(F.col("text")).alias("text"), "label").orderBy(F.xxhash64("text", "label")).limit(SAMPLE_DOCS).collect()
     return AttentionModel.fit([r.text for r in sample], [r.label for r in sample])
 
 
