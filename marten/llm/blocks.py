@@ -7,8 +7,9 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 BLOCK_BYTES = 500_000
 
@@ -32,7 +33,7 @@ def row_blocks(batches: Iterable[pa.RecordBatch], text: str, limit: int = BLOCK_
 def in_blocks(kind: pa.DataType, work: Callable[[list], Sequence]) -> Callable[[Column], Column]:
     """A column function of texts or bytes that hands `work` bounded blocks of values, nulls as empty ones."""
 
-    @F.arrow_udf({pa.string(): "string", pa.binary(): "binary", pa.float64(): "double", pa.list_(pa.int32()): "array<int>"}[kind])
+    @F.arrow_udf(from_arrow_type(kind))
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             blocks = row_blocks([pa.RecordBatch.from_arrays([column], ["value"])], "value")
@@ -54,3 +55,14 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iter
         held.append(batch)
     if held:
         yield pa.Table.from_batches(held)
+
+
+def with_round_trip(rows: DataFrame, source: str, ids: str, decoded: str, kind: pa.DataType, encode: Callable[[list[str]], Sequence], decode: Callable) -> DataFrame:
+    """The rows with the ids of each text and the text decoded from them, both from one Python process a task."""
+    both = pa.struct([("ids", kind), ("text", pa.string())])
+
+    def work(texts: list[str]) -> list[dict]:
+        return [{"ids": own, "text": decode(own)} for own in encode(texts)]
+
+    coded = rows.withColumn("__coded", in_blocks(both, work)(F.col(source)))
+    return coded.withColumns({ids: F.col("__coded.ids"), decoded: F.col("__coded.text")}).drop("__coded")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marten.llm.blocks import in_blocks
+from marten.llm.blocks import in_blocks, with_round_trip
 
 SPACE = "▁"
 #: Symbols of characters without a piece are the code point plus this.
@@ -185,6 +185,12 @@ def decode_ids(encoded: DataFrame, model_path: str, ids: str = "token_ids", text
     return _with_column(encoded, ids, text, pa.string(), model_path, lambda c, rows: [c.decode(x or b"") for x in rows])
 
 
+def encode_and_decode(docs: DataFrame, model_path: str, text: str = "text", ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
+    """What `encode_texts` and then `decode_ids` give, in one step that needs half their Python processes."""
+    model = open(model_path, "rb").read()
+    return with_round_trip(docs, text, ids, decoded, pa.binary(), lambda texts: coder(model).encode(texts), lambda own: coder(model).decode(own))
+
+
 def _with_column(df: DataFrame, source: str, target: str, kind: pa.DataType, model_path: str, work: Callable[[PieceCoder, list], list]) -> DataFrame:
     model = open(model_path, "rb").read()
     return df.withColumn(target, in_blocks(kind, lambda rows: work(coder(model), rows))(F.col(source)))
@@ -194,12 +200,11 @@ def encode_documents(spark: SparkSession, data_dir: str, model_path: str | None
     """Token count of every document, and digests of its ids and of the text decoded from them."""
     model_path = model_path or default_model()
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    decoded = decode_ids(encode_texts(docs, model_path).drop("text"), model_path)
-    return decoded.select(
+    return encode_and_decode(docs, model_path).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -20,13 +20,14 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marten.llm.blocks import in_blocks
+from marten.llm.blocks import in_blocks, with_round_trip
 
 #: Texts of these characters alone are in normal form C, and all libraries agree on which of them are letters.
 PLAIN = re.compile(r"[\0-ɏ‐-‧]*")
 #: Characters of the words that a process remembers.
 CACHED_CHARS = 3_000_000
 DECODED_ROWS = 500
+IDS = pa.list_(pa.int32())
 
 
 def byte_characters() -> str:
@@ -115,6 +116,10 @@ def strings(model: str) -> dict[int, str]:
     return {i: s for s, i in parts["model"]["vocab"].items()} | {t["id"]: t["content"] for t in parts["added_tokens"]}
 
 
+def decode(ids: np.ndarray, model: str) -> str:
+    return " ".join(map(strings(model).__getitem__, ids.tolist()))
+
+
 def _read(model_path: str) -> str:
     with open(model_path, encoding="utf-8") as file:
         return file.read()
@@ -128,7 +133,7 @@ def encode_texts(docs: DataFrame, model_path: str, text: str = "text", ids: str
     get equal results, and a text may have any length.
     """
     model = _read(model_path)
-    return docs.withColumn(ids, in_blocks(pa.list_(pa.int32()), lambda texts: list(map(coder(model).encode, texts)))(F.col(text)))
+    return docs.withColumn(ids, in_blocks(IDS, lambda texts: list(map(coder(model).encode, texts)))(F.col(text)))
 
 
 def decode_ids(encoded: DataFrame, model_path: str, ids: str = "token_ids", text: str = "text") -> DataFrame:
@@ -140,17 +145,22 @@ def decode_ids(encoded: DataFrame, model_path: str, ids: str = "token_ids", text
 
     @F.arrow_udf("string")
     def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        string = strings(model).__getitem__
         for column in columns:
             values, ends, texts = column.values.to_numpy(), column.offsets.to_numpy(), [pa.array([], pa.string())]
             for at in range(0, len(column), DECODED_ROWS):
                 edges = ends[at : at + DECODED_ROWS + 1]
-                texts.append(pa.array([" ".join(map(string, values[a:b].tolist())) for a, b in zip(edges, edges[1:], strict=False)], pa.string()))
+                texts.append(pa.array([decode(values[a:b], model) for a, b in zip(edges, edges[1:], strict=False)], pa.string()))
             yield pa.concat_arrays(texts)
 
     return encoded.withColumn(text, decoded.asNondeterministic()(ids))
 
 
+def encode_and_decode(docs: DataFrame, model_path: str, text: str = "text", ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
+    """What `encode_texts` and then `decode_ids` give, in one step that needs half their Python processes."""
+    model = _read(model_path)
+    return with_round_trip(docs, text, ids, decoded, IDS, lambda texts: map(coder(model).encode, texts), lambda own: decode(own, model))
+
+
 def default_model() -> str:
     """The 49k vocabulary with word ends in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -160,10 +170,9 @@ def encode_documents(spark: SparkSession, data_dir: str, model_path: str | None
     """Token count of every document, and digests of its ids and of the text decoded from them."""
     model_path = model_path or default_model()
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    decoded = decode_ids(encode_texts(docs, model_path).drop("text"), model_path)
-    return decoded.select(
+    return encode_and_decode(docs, model_path).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

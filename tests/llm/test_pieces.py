@@ -9,7 +9,7 @@ import numpy as np
 import sentencepiece
 from made_up import ODD_TEXTS, corpus
 
-from marten.llm.pieces import decode_ids, default_model, encode_texts
+from marten.llm.pieces import decode_ids, default_model, encode_and_decode, encode_texts
 
 
 def test_same_ids_and_texts_as_the_library(spark, small_dir):
@@ -27,3 +27,5 @@ def test_same_ids_and_texts_as_the_library(spark, small_dir):
         assert np.frombuffer(row.token_ids, "<u4").tolist() == ids, row.given
         assert row.text == library.decode(ids), row.given
     assert len(texts) == decoded.count() and encode_texts(df.limit(0), default_model()).count() == 0
+    both = encode_and_decode(df, default_model()).select("doc_id", "token_ids", "decoded").collect()
+    assert sorted(map(tuple, both)) == sorted((r.doc_id, r.token_ids, r.text) for r in decoded.collect())

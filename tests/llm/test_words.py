@@ -8,7 +8,7 @@ import random
 import tokenizers
 from made_up import ODD_TEXTS, corpus
 
-from marten.llm.words import decode_ids, default_model, encode_texts
+from marten.llm.words import decode_ids, default_model, encode_and_decode, encode_texts
 
 
 def test_same_ids_and_texts_as_the_library(spark, small_dir):
@@ -27,6 +27,8 @@ def test_same_ids_and_texts_as_the_library(spark, small_dir):
         assert row.token_ids == ids, row.given
         assert row.text == library.decode(ids, skip_special_tokens=False), row.given
     assert len(rows) == len(texts) and encode_texts(df.limit(0), default_model()).count() == 0
+    both = encode_and_decode(df, default_model()).select("doc_id", "token_ids", "decoded").collect()
+    assert sorted(map(tuple, both)) == sorted((r.doc_id, r.token_ids, r.text) for r in rows)
 
 
 def test_null_ids_give_an_empty_text(spark):
