@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marten.llm.leaks import drop_leaked_documents
-from marten.llm.pieces import decode_ids, default_model, encode_texts
+from marten.llm.pieces import default_model, encode_and_decode
 from marten.llm.quality import keep_good_documents
 from marten.llm.repeats import Passages, byte_values
 from marten.llm.simhash import drop_near_duplicates
@@ -62,9 +62,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with `token_ids` (little-endian 32-bit integers), their number, and whether decoding gives the text back."""
-    model = default_model()
-    read_back = decode_ids(encode_texts(docs, model), model, text="__decoded")
-    return read_back.select(
+    return encode_and_decode(docs, default_model(), decoded="__decoded").select(
         *[f"`{c}`" for c in docs.columns if c != ROW], "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         (F.col("__decoded") == F.coalesce("text", F.lit(""))).alias("reversible"),
     )
