@@ -17,29 +17,83 @@ def named(rows: DataFrame, names: DataFrame, key: str) -> DataFrame:
     return rows.join(names, key, "left")
 
 
-def track_runs(fact: DataFrame, tracks: DataFrame, artists: DataFrame, regions: DataFrame) -> DataFrame:
-    """The longest runs of successive chart days of a region on which a track is in its chart.
+def on_chart_days(fact: DataFrame) -> DataFrame:
+    """(region_id, chart_date, track_id, day, position, streams): a track's days on a region's chart.
 
-    A region's chart days are the days with entries of it, so a day on which it has no chart breaks no
-    run. Numbering all chart days and the track's own, both in order, gives the same difference for all
-    days of a run.
+    `day` numbers the region's chart days, those with entries of it, so a day on which the region has no
+    chart leaves no gap. Several entries of a track on one day are one row.
     """
-    daily = fact.groupBy("region_id", "track_id", "chart_date").agg(F.min("chart_position").alias("peak"), F.sum("streams").alias("streams"))
+    daily = fact.groupBy("region_id", "chart_date", "track_id").agg(F.min("chart_position").alias("position"), F.sum("streams").alias("streams"))
     days = fact.select("region_id", "chart_date").distinct()
     days = days.withColumn("day", F.row_number().over(Window.partitionBy("region_id").orderBy("chart_date")))
+    return daily.join(days, ["region_id", "chart_date"])
+
+
+def with_names(rows: DataFrame, tracks: DataFrame, artists: DataFrame, regions: DataFrame | None = None) -> DataFrame:
+    """The rows with the name of their track and of the track's artist, and that of their region if asked."""
+    by_track = tracks.select("track_id", "track_name", F.col("artist_id").alias("of_artist"))
+    by_artist = artists.select(F.col("artist_id").alias("of_artist"), "artist_name")
+    rows = named(named(rows, by_track, "track_id"), by_artist, "of_artist").drop("of_artist")
+    return rows if regions is None else named(rows, regions, "region_id")
+
+
+def track_runs(fact: DataFrame, tracks: DataFrame, artists: DataFrame, regions: DataFrame) -> DataFrame:
+    """The longest runs of successive chart days of a region on which a track is in its chart.
+
+    Numbering all chart days and the track's own, both in order, gives the same difference for all days
+    of a run.
+    """
     own = Window.partitionBy("region_id", "track_id").orderBy("chart_date")
-    runs = daily.join(days, ["region_id", "chart_date"]).withColumn("run", F.col("day") - F.row_number().over(own))
+    runs = on_chart_days(fact).withColumn("run", F.col("day") - F.row_number().over(own))
     runs = runs.groupBy("region_id", "track_id", "run").agg(
         F.min("chart_date").alias("run_start"), F.max("chart_date").alias("run_end"), F.count("*").alias("chart_days"),
-        F.min("peak").alias("peak_position"), F.sum("streams").alias("streams"),
+        F.min("position").alias("peak_position"), F.sum("streams").alias("streams"),
     )
-    by_track = tracks.select("track_id", "track_name", F.col("artist_id").alias("of_artist"))
-    by_artist = artists.select(F.col("artist_id").alias("of_artist"), "artist_name")
-    return named(named(named(runs, regions, "region_id"), by_track, "track_id"), by_artist, "of_artist").select(
+    return with_names(runs, tracks, artists, regions).select(
         "region_id", "track_id", "run_start", "run_end", "chart_days", "peak_position", "streams", "country_name", "track_name", "artist_name"
     )
 
 
+def daily_movement(fact: DataFrame, tracks: DataFrame, artists: DataFrame, regions: DataFrame) -> DataFrame:
+    """Every daily chart with each track's position on the chart day before, its movement, peak and days so far."""
+    own = Window.partitionBy("region_id", "track_id").orderBy("chart_date")
+    before, now = F.col("previous_position"), F.col("chart_position")
+    rows = on_chart_days(fact).withColumnRenamed("position", "chart_position").withColumns({
+        "previous_position": F.when(F.col("day") - F.lag("day").over(own) == 1, F.lag("chart_position").over(own)),
+        "peak_position": F.min("chart_position").over(own),
+        "days_on_chart": F.row_number().over(own).cast("long"),
+    })
+    movement = F.when(before.isNull(), "NEW_ENTRY").when(now < before, "MOVE_UP").when(now > before, "MOVE_DOWN").otherwise("SAME_POSITION")
+    return with_names(rows.withColumn("movement", movement), tracks, artists, regions).select(
+        "region_id", "chart_date", "track_id", "country_name", "track_name", "artist_name", "chart_position", "streams",
+        "previous_position", "movement", "peak_position", "days_on_chart",
+    )
+
+
+def hit_spread(fact: DataFrame, tracks: DataFrame, artists: DataFrame, regions: DataFrame, not_a_market: str = "Global") -> DataFrame:
+    """Where each new track charted first, how many regions it reached, and in how many days.
+
+    A track enters a region on its first chart day there. Tracks that chart on the first day of all have no
+    known start and are left out, and so is the chart of all regions together.
+    """
+    worldwide = regions.where(F.col("country_name") == not_a_market).select("region_id")
+    entries = fact.join(worldwide, "region_id", "left_anti").groupBy("track_id", "region_id").agg(F.min("chart_date").alias("entered"))
+    start = entries.agg(F.min("entered")).first()[0]
+    # at most one entry for each region
+    spread = entries.groupBy("track_id").agg(F.array_sort(F.collect_list(F.struct("entered", "region_id"))).alias("entries"))
+    first, count = F.col("entries")[0]["entered"], F.size("entries")
+    half = F.element_at("entries", F.ceil(count / 2).cast("int"))["entered"]
+    spread = spread.where(first > F.lit(start)).select(
+        "track_id", first.alias("first_date"),
+        F.transform(F.filter("entries", lambda e: e["entered"] == first), lambda e: e["region_id"]).alias("first_regions"),
+        count.cast("long").alias("regions"), F.datediff(half, first).cast("long").alias("days_to_half"),
+        F.datediff(F.element_at("entries", -1)["entered"], first).cast("long").alias("days_to_last"),
+    )
+    return with_names(spread, tracks, artists).select(
+        "track_id", "track_name", "artist_name", "first_date", "first_regions", "regions", "days_to_half", "days_to_last"
+    )
+
+
 def monthly_artist_shares(fact: DataFrame, artists: DataFrame, regions: DataFrame) -> DataFrame:
     """Each artist's streams, share and rank in every region and month, and the rank in the chart month before.
 

@@ -347,3 +347,27 @@ def zone_flows(master: DataFrame, zones: DataFrame) -> DataFrame:
     for end in ("pickup", "dropoff"):
         flows = flows.join(zones.select(F.col("LocationID").alias(f"{end}_locid"), F.col("Zone").alias(f"{end}_zone")), f"{end}_locid", "left")
     return flows.select(*pair, "pickup_zone", "dropoff_zone", "trips", "revenue", "median_miles", "median_minutes")
+
+
+# Faster than this on average, in miles per hour, no taxi goes.
+TOP_SPEED = 100
+
+
+def judged_trips(master: DataFrame) -> DataFrame:
+    """The trips with a `reason` if their times and distance can't both be true: 'no_duration' or 'too_fast'.
+
+    Trips without a pickup time can't be judged and have none.
+    """
+    seconds = F.expr("timestampdiff(MICROSECOND, pickup_datetime, dropoff_datetime)") / 1e6
+    too_fast = F.col("trip_distance_miles") * (3600 / TOP_SPEED) > seconds
+    return master.withColumn("reason", F.when(seconds <= 0, "no_duration").when(too_fast, "too_fast"))
+
+
+def plausible_mileage(judged: DataFrame) -> DataFrame:
+    """Per pickup day: trips, implausible ones of both kinds, and exact miles with and without them."""
+    miles, reason = F.col("trip_distance_miles"), F.col("reason")
+    return judged.groupBy(_pickup_day()).agg(
+        F.count("*").alias("trips"), F.count_if(reason == "no_duration").alias("no_duration"), F.count_if(reason == "too_fast").alias("too_fast"),
+        exact_sum(miles).alias("daily_mileage"),
+        F.coalesce(exact_sum(F.when(reason.isNull(), miles)), F.lit(0)).cast("decimal(28,6)").alias("plausible_mileage"),
+    )

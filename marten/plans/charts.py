@@ -53,6 +53,8 @@ from marten.sources.charts import RAW_CHART_SCHEMA, read_chart_csv, read_raw_cha
 from marten.sources.files import file_schemas, landing_manifest, schema_report
 
 CHARTS_TABLE = "chart_rows.parquet"
+# The export of all regions over fewer days.
+WORLD_TABLE = "chart_world.parquet"
 
 # Parameters of the three standing reports.
 REPORT_YEAR = 2021
@@ -910,3 +912,18 @@ def charts_artist_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks, streams and regions of every artist of the loaded charts, joint names split."""
     fact, tracks, artists, _ = _report_inputs(spark, _loaded_store(spark, data_dir))
     return trends.artist_credits(fact, tracks, artists)
+
+
+def charts_daily_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily chart with position before, movement, peak and days on the chart."""
+    fact, tracks, artists, regions = _report_inputs(spark, _loaded_store(spark, data_dir))
+    return trends.daily_movement(fact, tracks, artists, regions)
+
+
+def charts_hit_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every new hit spread over the regions of the world export."""
+    store = _fresh_store(spark)
+    run_normalize(spark, read_raw_charts(spark, f"{data_dir.rstrip('/')}/{WORLD_TABLE}"), store)
+    run_load(spark, store)
+    fact, tracks, artists, regions = _report_inputs(spark, store)
+    return trends.hit_spread(fact, tracks, artists, regions)

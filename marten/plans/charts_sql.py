@@ -314,3 +314,28 @@ leads AS (SELECT track_id, min(place) AS place FROM credits GROUP BY ALL)
 SELECT c.name AS artist_name, count(DISTINCT c.track_id) AS tracks, count(DISTINCT CASE WHEN c.place = s.place THEN c.track_id END) AS lead_tracks,
        CAST(coalesce(sum(l.streams), 0) AS BIGINT) AS streams, count(DISTINCT l.region_id) AS regions
 FROM credits c JOIN leads s USING (track_id) LEFT JOIN loaded l ON l.track_id = c.track_id GROUP BY c.name"""
+
+DAILY_MOVEMENT_SQL = f"""{STAR_CTE},
+days AS (SELECT region_id, chart_date, lag(chart_date) OVER (PARTITION BY region_id ORDER BY chart_date) AS before
+         FROM (SELECT DISTINCT region_id, chart_date FROM loaded)),
+daily AS (SELECT region_id, chart_date, track_id, min(chart_position) AS chart_position, CAST(sum(streams) AS BIGINT) AS streams FROM loaded GROUP BY ALL)
+SELECT d.region_id, d.chart_date, d.track_id, g.country_name, t.track_name, a.artist_name, d.chart_position, d.streams, p.chart_position AS previous_position,
+       CASE WHEN p.chart_position IS NULL THEN 'NEW_ENTRY' WHEN d.chart_position < p.chart_position THEN 'MOVE_UP'
+            WHEN d.chart_position > p.chart_position THEN 'MOVE_DOWN' ELSE 'SAME_POSITION' END AS movement,
+       min(d.chart_position) OVER w AS peak_position, count(*) OVER w AS days_on_chart
+FROM daily d JOIN days USING (region_id, chart_date)
+LEFT JOIN daily p ON p.region_id = d.region_id AND p.track_id = d.track_id AND p.chart_date = days.before
+JOIN region g ON g.region_id = d.region_id JOIN tracks t ON t.track_id = d.track_id JOIN artists a ON a.artist_id = t.artist_id
+WINDOW w AS (PARTITION BY d.region_id, d.track_id ORDER BY d.chart_date)"""
+
+# Over the world export in place of the regional one.
+HIT_SPREAD_SQL = f"""{STAR_CTE.replace("FROM chart_rows", "FROM chart_world")},
+entries AS (SELECT track_id, region_id, min(chart_date) AS entered FROM loaded
+            WHERE region_id NOT IN (SELECT region_id FROM region WHERE country_name = 'Global') GROUP BY ALL),
+steps AS (SELECT *, min(entered) OVER t AS first_date, count(*) OVER t AS regions, count(*) OVER (PARTITION BY track_id ORDER BY entered) AS reached
+          FROM entries WINDOW t AS (PARTITION BY track_id))
+SELECT s.track_id, any_value(t.track_name) AS track_name, any_value(a.artist_name) AS artist_name, first_date,
+       list(region_id ORDER BY region_id) FILTER (WHERE entered = first_date) AS first_regions, regions,
+       min(entered) FILTER (WHERE 2 * reached >= regions) - first_date AS days_to_half, max(entered) - first_date AS days_to_last
+FROM steps s JOIN tracks t USING (track_id) JOIN artists a ON a.artist_id = t.artist_id
+WHERE first_date > (SELECT min(entered) FROM entries) GROUP BY s.track_id, first_date, regions"""

@@ -6,6 +6,7 @@ its own and a failure stops the later stages.  Layout under a store root:
     cleaned/                             cleaned trips: versions, partitioned by period
     master_trips_<yyyy_MM>/              master table of a period (created once)
     marts/<mart>/period=<yyyy_MM>/       the five subject marts
+    implausible_trips/period=<yyyy_MM>/  trips set aside for their times and distance, with the reason
     daily_summary/period=<yyyy_MM>/      the combined daily rollup
 
 The ``(spark, data_dir)`` functions at the end run one job or query over the
@@ -57,6 +58,9 @@ class TripStore:
     def mart(self, name: str, period: str) -> str:
         return f"{self.root}/marts/{name}/period={period}"
 
+    def implausible(self, period: str) -> str:
+        return f"{self.root}/implausible_trips/period={period}"
+
     def summary(self, period: str) -> str:
         return f"{self.root}/daily_summary/period={period}"
 
@@ -289,3 +293,11 @@ def trips_zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips between every pair of zones in the default period, with revenue and median distance and duration."""
     master = read_master(spark, _master_store(spark, data_dir), DEFAULT_PERIOD)
     return ops.zone_flows(master, read_zones(spark, zones_path(data_dir)))
+
+
+def trips_plausible_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mileage of the default period with and without implausible trips, which go to a quarantine table."""
+    store = _master_store(spark, data_dir)
+    judged = ops.judged_trips(read_master(spark, store, DEFAULT_PERIOD))
+    judged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(store.implausible(DEFAULT_PERIOD))
+    return ops.plausible_mileage(judged)

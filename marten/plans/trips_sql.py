@@ -184,3 +184,10 @@ SELECT pickup_locid, dropoff_locid, any_value(p.Zone) AS pickup_zone, any_value(
        median((epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) / 60e6) AS median_minutes
 FROM master LEFT JOIN taxi_zones p ON p.LocationID = pickup_locid LEFT JOIN taxi_zones d ON d.LocationID = dropoff_locid
 GROUP BY pickup_locid, dropoff_locid"""
+
+PLAUSIBLE_MILEAGE_SQL = f"""{MASTER_CTE},
+judged AS (SELECT *, coalesce(dropoff_datetime <= pickup_datetime, false) AS still,
+                  coalesce(dropoff_datetime > pickup_datetime AND trip_distance_miles * 36 > epoch(dropoff_datetime - pickup_datetime), false) AS fast FROM master)
+SELECT {_DAY} AS pickup_day, COUNT(*) AS trips, count_if(still) AS no_duration, count_if(fast) AS too_fast, {_exact_sum('trip_distance_miles')} AS daily_mileage,
+       coalesce({_exact_sum('CASE WHEN NOT still AND NOT fast THEN trip_distance_miles END')}, 0) AS plausible_mileage
+FROM judged GROUP BY 1"""

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("taxi_trips", "taxi_zones", "chart_rows")
+TABLES = ("taxi_trips", "taxi_zones", "chart_rows", "chart_world")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -180,6 +180,11 @@ def test_runs_shares_and_credits(spark, store, odd_dir):
     assert runs.agg(F.sum("streams")).first()[0] == fact.agg(F.sum("streams")).first()[0]
     assert_same(trends.monthly_artist_shares(fact, artists, regions), odd_dir, sql.MONTHLY_ARTIST_SHARES_SQL)
     assert_same(trends.artist_credits(fact, tracks, artists), odd_dir, sql.ARTIST_CREDITS_SQL)
+    assert_same(trends.daily_movement(fact, tracks, artists, regions), odd_dir, sql.DAILY_MOVEMENT_SQL)
+
+
+def test_hit_spread(spark, small_dir):
+    assert assert_same(jobs.charts_hit_spread(spark, small_dir), small_dir, sql.HIT_SPREAD_SQL) > 0
 
 
 def test_missing_files_stop_the_load_or_leave_empty_tables(spark, raw, odd_dir):

@@ -123,3 +123,8 @@ def test_daily_zone_revenue(spark, store, odd_dir):
 def test_zone_flows(spark, store, odd_dir):
     zones = read_zones(spark, jobs.zones_path(odd_dir))
     assert_same(ops.zone_flows(jobs.read_master(spark, store, PERIOD), zones), odd_dir, sql.ZONE_FLOWS_SQL)
+
+
+def test_plausible_mileage(spark, store, odd_dir):
+    judged = ops.judged_trips(jobs.read_master(spark, store, PERIOD))
+    assert_same(ops.plausible_mileage(judged), odd_dir, sql.PLAUSIBLE_MILEAGE_SQL)
