@@ -15,6 +15,7 @@ Stages and what they leave under a store root:
         rejects                        lines without a valid date (quarantine)
     loaded/_commits/<v>                commit marker of a complete load
     validation/                        check results
+    validation_log/                    results and alerts of all validation runs that are logged
     reports/<report_name>/             CSV reports
 
 The cleaned lines are written once and read back, so the three dimension
@@ -47,6 +48,7 @@ from marten.operators import quality as dq
 from marten.operators import reports as rp
 from marten.operators.keys import in_places, number_places
 from marten.operators.profile import column_profile, head, profile_text_lines
+from marten.operators.similarity import region_similarity
 from marten.plans.storage import VersionedTables, new_run_dir, saved
 from marten.sources import fs
 from marten.sources.charts import RAW_CHART_SCHEMA, read_chart_csv, read_raw_charts
@@ -920,10 +922,21 @@ def charts_daily_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.daily_movement(fact, tracks, artists, regions)
 
 
-def charts_hit_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How every new hit spread over the regions of the world export."""
+def _world_store(spark: SparkSession, data_dir: str) -> ChartStore:
+    """The export of all regions, normalised and loaded."""
     store = _fresh_store(spark)
     run_normalize(spark, read_raw_charts(spark, f"{data_dir.rstrip('/')}/{WORLD_TABLE}"), store)
     run_load(spark, store)
-    fact, tracks, artists, regions = _report_inputs(spark, store)
+    return store
+
+
+def charts_hit_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every new hit spread over the regions of the world export."""
+    fact, tracks, artists, regions = _report_inputs(spark, _world_store(spark, data_dir))
     return trends.hit_spread(fact, tracks, artists, regions)
+
+
+def charts_region_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike the listening of every two regions of the world export is."""
+    fact, _, _, regions = _report_inputs(spark, _world_store(spark, data_dir))
+    return region_similarity(fact, regions)

@@ -339,3 +339,14 @@ SELECT s.track_id, any_value(t.track_name) AS track_name, any_value(a.artist_nam
        min(entered) FILTER (WHERE 2 * reached >= regions) - first_date AS days_to_half, max(entered) - first_date AS days_to_last
 FROM steps s JOIN tracks t USING (track_id) JOIN artists a ON a.artist_id = t.artist_id
 WHERE first_date > (SELECT min(entered) FROM entries) GROUP BY s.track_id, first_date, regions"""
+
+# Over the world export in place of the regional one.
+REGION_SIMILARITY_SQL = f"""{STAR_CTE.replace("FROM chart_rows", "FROM chart_world")},
+weights AS (SELECT region_id, track_id, CAST(sum(streams) AS DOUBLE) AS w FROM loaded GROUP BY ALL),
+own AS (SELECT region_id, sqrt(sum(w * w)) AS length FROM weights GROUP BY ALL),
+shared AS (SELECT a.region_id AS a, b.region_id AS b, count(*) AS tracks, sum(a.w * b.w) AS product
+           FROM weights a JOIN weights b ON a.track_id = b.track_id AND a.region_id < b.region_id GROUP BY ALL)
+SELECT x.region_id AS region_id_a, y.region_id AS region_id_b, g.country_name AS country_a, h.country_name AS country_b,
+       coalesce(s.tracks, 0) AS shared_tracks, CASE WHEN x.length > 0 AND y.length > 0 THEN coalesce(s.product, 0) / (x.length * y.length) END AS similarity
+FROM own x JOIN own y ON x.region_id < y.region_id LEFT JOIN shared s ON s.a = x.region_id AND s.b = y.region_id
+JOIN region g ON g.region_id = x.region_id JOIN region h ON h.region_id = y.region_id"""

@@ -20,8 +20,10 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marten.operators import trips as ops
+from marten.operators.demand import forecast_week
 from marten.operators.profile import column_profile
 from marten.plans.storage import VersionedTables, new_run_dir
 from marten.sources.files import file_schemas, landing_manifest, schema_report
@@ -33,6 +35,9 @@ ZONES_TABLE = "taxi_zones.parquet"
 # The period the master, marts and summary are built for by default.
 DEFAULT_PERIOD = "2025_07"
 
+# The first day of the week whose demand is forecast by default.
+FORECAST_START = "2025-07-25"
+
 
 def trips_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/{TRIPS_TABLE}"
@@ -73,21 +78,31 @@ def write_cleaned(raw: DataFrame, store: TripStore, periods: list[str] | None =
     even while it commits, leaves the stored periods as they were, and a
     period of which cleaning drops every row ends up empty.
     """
+    versions = VersionedTables(raw.sparkSession, store.cleaned)
+    version, given = stage_cleaned(raw, versions, periods)
+    versions.commit(version, json.dumps(given))
+
+
+def stage_cleaned(raw: DataFrame, versions: VersionedTables, periods: list[str] | None = None) -> tuple[str, list[str | None]]:
+    """Write the cleaned rows as a version that is still to be committed; returns it and the periods of ``raw``."""
     given = raw.select(ops.period_of(F.col("source_file")).alias("period")).distinct()
     cleaned = ops.clean_trips(raw)
     if periods:
         given, cleaned = (df.where(F.col("period").isin(list(periods))) for df in (given, cleaned))
-    versions = VersionedTables(raw.sparkSession, store.cleaned)
     version = versions.begin()
     cleaned.write.partitionBy("period").parquet(versions.path(version, "trips"))
-    versions.commit(version, json.dumps([r.period for r in given.collect()]))
+    return version, [r.period for r in given.collect()]
+
+
+def cleaned_schema(spark: SparkSession) -> T.StructType:
+    return ops.clean_trips(spark.createDataFrame([], RAW_TRIP_SCHEMA)).schema
 
 
 def read_cleaned(spark: SparkSession, store: TripStore) -> DataFrame:
     """The stored trips: of each period what the newest committed run that had it left."""
     versions = VersionedTables(spark, store.cleaned)
     newest = {period: version for version in versions.committed() for period in json.loads(versions.note(version))}
-    schema = ops.clean_trips(spark.createDataFrame([], RAW_TRIP_SCHEMA)).schema
+    schema = cleaned_schema(spark)
     stored = spark.createDataFrame([], schema)
     for version in sorted(set(newest.values())):
         own = [period for period, at in newest.items() if at == version]
@@ -301,3 +316,9 @@ def trips_plausible_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = ops.judged_trips(read_master(spark, store, DEFAULT_PERIOD))
     judged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(store.implausible(DEFAULT_PERIOD))
     return ops.plausible_mileage(judged)
+
+
+def trips_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips expected, and made, in every zone and hour of the last week of July, from the weeks before."""
+    trips = ops.clean_trips(scan_trips(spark, data_dir)).select(F.col("PULocationID").alias("zone"), F.col("tpep_pickup_datetime").alias("pickup"))
+    return forecast_week(trips, read_zones(spark, zones_path(data_dir)), FORECAST_START)
