@@ -7,25 +7,27 @@ are skipped. Words repeat, so each Python process keeps the ids of those it has
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marten.llm.blocks import in_blocks, with_round_trip
+from marten.llm.blocks import in_blocks
 
 #: Texts of these characters alone are in normal form C, and all libraries agree on which of them are letters.
 PLAIN = re.compile(r"[\0-ɏ‐-‧]*")
 #: Characters of the words that a process remembers.
-CACHED_CHARS = 3_000_000
+CACHED_CHARS = 6_000_000
 DECODED_ROWS = 500
 IDS = pa.list_(pa.int32())
 
@@ -37,6 +39,14 @@ def byte_characters() -> str:
     return "".join(chr(b if b in shown else 256 + hidden.index(b)) for b in range(256))
 
 
+def plain_pattern(pattern: str) -> re.Pattern:
+    """The pattern for lower-cased plain texts, with its classes of characters written out, as that runs twice as fast."""
+    plain = "".join(sorted(set("".join(c for c in map(chr, range(0x2028)) if PLAIN.fullmatch(c)).lower())))
+    for kind in (r"\p{L}", r"\p{N}", r"\s"):
+        pattern = pattern.replace(kind, re.escape("".join(regex.findall(kind, plain))))
+    return re.compile(pattern)
+
+
 class WordCoder:
     """Encodes and decodes like the tokenizers library with a vocabulary file of lower-case words and word ends."""
 
@@ -46,7 +56,7 @@ class WordCoder:
         library, parts = tokenizers.Tokenizer.from_str(model), json.loads(model)
         bpe, added = parts["model"], {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.normalize, self.split = library.normalizer.normalize_str, library.pre_tokenizer[0].pre_tokenize_str
-        self.word = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.plain_word = plain_pattern(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.added = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
         vocabulary = bpe["vocab"]
         self.within = [vocabulary[c] for c in byte_characters()]
@@ -59,30 +69,41 @@ class WordCoder:
 
     def merge(self, word: str) -> bytes:
         """The ids of one word as 32-bit integers."""
-        raw, rank_of = word.encode(), self.ranks.get
-        symbol = [self.within[b] for b in raw[:-1]] + [self.last[raw[-1]]]
-        after, before = [*range(1, len(symbol)), -1], [*range(-1, len(symbol) - 1)]
-        pairs = enumerate(zip(symbol, symbol[1:], strict=False))
-        queue = [rank << 32 | i for i, (a, b) in pairs if (rank := rank_of(a << 20 | b)) is not None]
-        heapq.heapify(queue)
+        raw, rank_of, within = word.encode(), self.ranks.get, self.within
+        symbol = [within[b] for b in raw]
+        symbol[-1] = self.last[raw[-1]]
+        size = len(symbol)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        # the rank of each symbol and the next, or None
+        ranks = [rank_of(a << 20 | b) for a, b in zip(symbol, symbol[1:], strict=False)]
+        ranks.append(None)
+        queue = [rank << 32 | i for i, rank in enumerate(ranks) if rank is not None]
+        heapify(queue)
         while queue:
-            best = heapq.heappop(queue)
+            best = heappop(queue)
             i, rank = best & 0xFFFFFFFF, best >> 32
-            j = after[i]
-            if j < 0 or rank_of(symbol[i] << 20 | symbol[j]) != rank:
+            if ranks[i] != rank:
                 continue
-            symbol[i], symbol[j], after[i], after[j] = self.merged[rank], -1, after[j], -1
-            if (right := after[i]) >= 0:
+            gone = after[i]
+            symbol[i] = new = self.merged[rank]
+            symbol[gone] = -1
+            ranks[gone] = ranks[i] = None
+            after[i] = right = after[gone]
+            if right < size:
                 before[right] = i
-                if (rank := rank_of(symbol[i] << 20 | symbol[right])) is not None:
-                    heapq.heappush(queue, rank << 32 | i)
-            if (left := before[i]) >= 0 and (rank := rank_of(symbol[left] << 20 | symbol[i])) is not None:
-                heapq.heappush(queue, rank << 32 | left)
-        return np.array([s for s in symbol if s >= 0], np.int32).tobytes()
+                ranks[i] = rank = rank_of(new << 20 | symbol[right])
+                if rank is not None:
+                    heappush(queue, rank << 32 | i)
+            left = before[i]
+            if left >= 0:
+                ranks[left] = rank = rank_of(symbol[left] << 20 | new)
+                if rank is not None:
+                    heappush(queue, rank << 32 | left)
+        return array("i", [s for s in symbol if s >= 0]).tobytes()
 
     def _words(self, text: str) -> list[str]:
         if PLAIN.fullmatch(text):
-            return self.word.findall(text.lower())
+            return self.plain_word.findall(text.lower())
         return [word for word, _ in self.split(self.normalize(text))]
 
     def encode(self, text: str) -> np.ndarray:
@@ -110,14 +131,16 @@ def coder(model: str) -> WordCoder:
 
 
 @lru_cache(maxsize=2)
-def strings(model: str) -> dict[int, str]:
+def strings(model: str) -> pa.Array:
     """The vocabulary string of each id."""
     parts = json.loads(model)
-    return {i: s for s, i in parts["model"]["vocab"].items()} | {t["id"]: t["content"] for t in parts["added_tokens"]}
+    by_id = {i: s for s, i in parts["model"]["vocab"].items()} | {t["id"]: t["content"] for t in parts["added_tokens"]}
+    return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.string())
 
 
-def decode(ids: np.ndarray, model: str) -> str:
-    return " ".join(map(strings(model).__getitem__, ids.tolist()))
+def decode(ids: pa.ListArray, model: str) -> pa.Array:
+    """The text of each id sequence: its vocabulary strings with a space between them; null ids have none."""
+    return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, strings(model).take(ids.values)), " ")
 
 
 def _read(model_path: str) -> str:
@@ -146,11 +169,8 @@ def decode_ids(encoded: DataFrame, model_path: str, ids: str = "token_ids", text
     @F.arrow_udf("string")
     def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            values, ends, texts = column.values.to_numpy(), column.offsets.to_numpy(), [pa.array([], pa.string())]
-            for at in range(0, len(column), DECODED_ROWS):
-                edges = ends[at : at + DECODED_ROWS + 1]
-                texts.append(pa.array([decode(values[a:b], model) for a, b in zip(edges, edges[1:], strict=False)], pa.string()))
-            yield pa.concat_arrays(texts)
+            slices = [column.slice(at, DECODED_ROWS) for at in range(0, len(column), DECODED_ROWS)]
+            yield pa.concat_arrays([pa.array([], pa.string()), *(decode(part, model) for part in slices)])
 
     return encoded.withColumn(text, decoded.asNondeterministic()(ids))
 
@@ -158,7 +178,15 @@ def decode_ids(encoded: DataFrame, model_path: str, ids: str = "token_ids", text
 def encode_and_decode(docs: DataFrame, model_path: str, text: str = "text", ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
     """What `encode_texts` and then `decode_ids` give, in one step that needs half their Python processes."""
     model = _read(model_path)
-    return with_round_trip(docs, text, ids, decoded, IDS, lambda texts: map(coder(model).encode, texts), lambda own: decode(own, model))
+
+    def work(texts: list[str]) -> pa.StructArray:
+        found = [coder(model).encode(t) for t in texts]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        own = pa.ListArray.from_arrays(ends, np.concatenate(found))
+        return pa.StructArray.from_arrays([own, decode(own, model)], ["ids", "text"])
+
+    coded = docs.withColumn("__coded", in_blocks(pa.struct([("ids", IDS), ("text", pa.string())]), work)(F.col(text)))
+    return coded.withColumns({ids: F.col("__coded.ids"), decoded: F.col("__coded.text")}).drop("__coded")
 
 
 def default_model() -> str:
