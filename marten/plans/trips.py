@@ -4,7 +4,7 @@ Each stage reads what the previous stage wrote, so a stage can be rerun on
 its own and a failure stops the later stages.  Layout under a store root:
 
     cleaned/                             cleaned trips: versions, partitioned by period
-    master_trips_<yyyy_MM>/              master table of a period (created once)
+    master_trips_<yyyy_MM>/              master table of a period (created once, replaced by corrections alone)
     marts/<mart>/period=<yyyy_MM>/       the five subject marts
     implausible_trips/period=<yyyy_MM>/  trips set aside for their times and distance, with the reason
     daily_summary/period=<yyyy_MM>/      the combined daily rollup
