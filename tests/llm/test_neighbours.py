@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from marten.llm import neighbours
 from marten.llm.neighbours import build_index, search_index
 
 SCHEMA = "id long, vector array<double>, node string"
@@ -53,3 +54,17 @@ def test_all_of_many_equal_vectors_are_found(spark):
     df = spark.createDataFrame(rows, "id long, vector array<double>")
     found = search_index(build_index(df), df.where("id = 103"), 25).orderBy("rank").collect()
     assert [r.id for r in found] == [i for i in range(100, 126) if i != 103]
+
+
+def test_points_and_queries_in_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD", 500)
+    monkeypatch.setattr(neighbours, "ASKED", 40)
+    points = np.random.default_rng(7).normal(size=(4000, 32))
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    df = spark.createDataFrame(rows, "id long, vector array<double>")
+    index = build_index(df)
+    assert max(r["count"] for r in index.graphs.groupBy("shard").count().collect()) < 700
+    expected, got = brute_force(rows, range(0, 4000, 20), 5), {}
+    for r in search_index(index, df.where("id % 20 = 0"), 5).collect():
+        got.setdefault(r.query_id, set()).add(r.id)
+    assert np.mean([len(got[q] & {i for _, i in expected[q]}) / 5 for q in expected]) > 0.95
