@@ -132,7 +132,8 @@ def read_csv_records(spark: SparkSession, path: str, columns: T.StructType) -> D
         if open_:
             raise BadExport(f"{name} ends inside quotes")
         before = number - 1
-    placed = chunks.join(spark.createDataFrame(places, "file long, start long, open int, first long, layout int"), ["file", "start"])
+    # broadcast, as a join by place would sort the whole text of several input splits in one task
+    placed = chunks.join(F.broadcast(spark.createDataFrame(places, "file long, start long, open int, first long, layout int")), ["file", "start"])
     schema = "line_no long, layout long, start long, number long, record string"
     cut = placed.where("(open + quotes_before) % 2 = 1 or (open + quotes_before + quotes) % 2 = 1").mapInArrow(_records(False), schema)
     pieces = F.array_sort(F.collect_list(F.struct("start", "number", "record")))

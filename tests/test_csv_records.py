@@ -52,6 +52,17 @@ def test_other_column_orders_and_more_columns(spark, tmp_path):
     assert sorted(map(tuple, read_csv_records(spark, str(tmp_path), COLUMNS).collect())) == [(1, "x", 1, 2.0), (2, "y\nz", 2, 5.0)]
 
 
+def test_lines_are_not_sorted_to_be_numbered(spark, tmp_path, capsys):
+    write(tmp_path / "a.csv", made_up(50))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the text were too long to be broadcast itself
+    try:
+        read_csv_records(spark, str(tmp_path), COLUMNS).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_what_fails(spark, tmp_path):
     write(tmp_path / "short.csv", [("x", 1)], header=("title", "rank"))
     with pytest.raises(BadExport, match="streams"):
